@@ -36,20 +36,11 @@ DAY = 86400
 SKETCH_LG_K = 14
 
 
-def _chain_anchors(seconds: np.ndarray, start_at: int, width: int) -> np.ndarray:
-    """Anchors of the chain over sorted distinct ``seconds``, first anchor >= start_at."""
-    nxt = np.searchsorted(seconds, seconds + width, side="left")
-    i = int(np.searchsorted(seconds, start_at, side="left"))
-    anchors = []
-    n = len(seconds)
-    while i < n:
-        anchors.append(seconds[i])
-        i = int(nxt[i])
-    return np.asarray(anchors, dtype=np.int64)
-
-
 def _day_exits(width: int, day_seconds: int):
-    """applyInPandas function: for one day, the exit offset for every entry offset."""
+    """applyInPandas function: for one day, the exit offset for every entry offset.
+
+    Self-contained (only numpy and pandas), so it ships to Python workers by value.
+    """
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         day = int(pdf["day"].iloc[0])
@@ -58,7 +49,7 @@ def _day_exits(width: int, day_seconds: int):
         next_start = day_start + day_seconds
         n = len(seconds)
         nxt = np.searchsorted(seconds, seconds + width, side="left")
-        # last_from[i]: the final anchor of the chain that has an anchor at index i.
+        # last_from[i]: the final anchor of the day for a chain with an anchor at index i.
         last_from = np.empty(n, dtype=np.int64)
         for i in range(n - 1, -1, -1):
             j = nxt[i]
@@ -74,19 +65,31 @@ def _day_exits(width: int, day_seconds: int):
 
 
 def _day_assign(width: int, day_seconds: int):
-    """applyInPandas function: for one day and its entry offset, the anchor of every second."""
+    """applyInPandas function: for one day and its entry offset, the anchor of every second.
+
+    Self-contained (only numpy and pandas), so it ships to Python workers by value.
+    """
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         day = int(pdf["day"].iloc[0])
         entry = int(pdf["entry"].iloc[0])
         seconds = np.unique(pdf["ts"].to_numpy(dtype=np.int64))
         day_start = day * day_seconds
-        anchors = _chain_anchors(seconds, day_start + entry, width)
+        nxt = np.searchsorted(seconds, seconds + width, side="left")
+        i = int(np.searchsorted(seconds, day_start + entry, side="left"))
+        anchors = []
+        while i < len(seconds):
+            anchors.append(seconds[i])
+            i = int(nxt[i])
+        anchors = np.asarray(anchors, dtype=np.int64)
         # Seconds before the day's first anchor belong to the previous day's last anchor,
         # which sits at day_start + entry - width when the chain entered with an offset.
-        pos = np.searchsorted(anchors, seconds, side="right") - 1
         carried = day_start + entry - width
-        bucket = np.where(pos >= 0, anchors[np.clip(pos, 0, None)] if len(anchors) else carried, carried)
+        if len(anchors) == 0:
+            bucket = np.full(len(seconds), carried, dtype=np.int64)
+        else:
+            pos = np.searchsorted(anchors, seconds, side="right") - 1
+            bucket = np.where(pos >= 0, anchors[np.clip(pos, 0, None)], carried)
         return pd.DataFrame({"ts": seconds, "bucket_start": bucket.astype(np.int64)})
 
     return run

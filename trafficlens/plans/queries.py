@@ -19,8 +19,7 @@ from trafficlens.operators import nearest as N
 from trafficlens.operators import predict as P
 from trafficlens.operators import reports as R
 from trafficlens.operators import requests as Q
-from trafficlens.operators.sessions import sessions_from_sessionized
-from trafficlens.functions.ipv4 import ipv4_canonical, ipv4_to_long
+from trafficlens.functions import ipv4 as IP
 from trafficlens.plans import jobs as J
 from trafficlens.plans import tables as T
 from trafficlens.sources.logs import log_lines as _log_lines
@@ -165,7 +164,7 @@ def geo_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
 def ipv4_to_long(spark: SparkSession, base_dir: str) -> DataFrame:
     ip = F.col("ip")
     return T.probes(spark, base_dir).select(
-        "probe_id", "ip", ipv4_to_long(ip).alias("ip_num"), ipv4_canonical(ip).alias("ip_canonical")
+        "probe_id", "ip", IP.ipv4_to_long(ip).alias("ip_num"), IP.ipv4_canonical(ip).alias("ip_canonical")
     )
 
 

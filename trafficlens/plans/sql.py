@@ -174,13 +174,13 @@ def _trailing(window: int) -> str:
         "WITH"
         + _BUCKETS
         + f""",
-trailing AS (
+trail AS (
     SELECT bucket_start, row_number() OVER (ORDER BY bucket_start) AS r,
         {cols},
         lead(posts + gets) OVER (ORDER BY bucket_start) / 60.0 AS next_load
     FROM metrics
 )
-SELECT bucket_start, {names}, next_load FROM trailing WHERE r >= {window} AND next_load IS NOT NULL"""
+SELECT bucket_start, {names}, next_load FROM trail WHERE r >= {window} AND next_load IS NOT NULL"""
     )
 
 
@@ -518,11 +518,17 @@ COUNTRY_HOURLY_TRAFFIC_SQL = (
     + _REQUESTS
     + ","
     + _RANGES
-    + f"""
-SELECT r2.country, CAST(floor(q.ts / 3600) * 3600 AS BIGINT) AS hour_start, count(*) AS requests,
+    + f""",
+clients AS (
+    SELECT client_ip, {ip_num_sql('client_ip')} AS ip_num FROM (SELECT DISTINCT client_ip FROM requests)
+),
+client_country AS (
+    SELECT c.client_ip, r2.country FROM clients c
+    LEFT JOIN ranges r2 ON c.ip_num BETWEEN r2.ip_start AND r2.ip_end
+)
+SELECT cc.country, CAST(floor(q.ts / 3600) * 3600 AS BIGINT) AS hour_start, count(*) AS requests,
     count(DISTINCT q.client_ip) AS clients
-FROM requests q
-LEFT JOIN ranges r2 ON {ip_num_sql('q.client_ip')} BETWEEN r2.ip_start AND r2.ip_end
+FROM requests q JOIN client_country cc USING (client_ip)
 GROUP BY 1, 2"""
 )
 
@@ -531,11 +537,17 @@ SESSIONS_BY_COUNTRY_SQL = (
     + _SESSIONS
     + ","
     + _RANGES
-    + f"""
-SELECT r2.country, count(*) AS sessions, count(DISTINCT s.client_ip) AS clients,
+    + f""",
+clients AS (
+    SELECT client_ip, {ip_num_sql('client_ip')} AS ip_num FROM (SELECT DISTINCT client_ip FROM sessions)
+),
+client_country AS (
+    SELECT c.client_ip, r2.country FROM clients c
+    LEFT JOIN ranges r2 ON c.ip_num BETWEEN r2.ip_start AND r2.ip_end
+)
+SELECT cc.country, count(*) AS sessions, count(DISTINCT s.client_ip) AS clients,
     avg(s.session_length) AS avg_session_length, CAST(sum(s.url_hits) AS BIGINT) AS url_hits
-FROM sessions s
-LEFT JOIN ranges r2 ON {ip_num_sql('s.client_ip')} BETWEEN r2.ip_start AND r2.ip_end
+FROM sessions s JOIN client_country cc USING (client_ip)
 GROUP BY 1"""
 )
 
