@@ -95,17 +95,23 @@ def _day_assign(width: int, day_seconds: int):
     return run
 
 
-def second_anchors(
-    requests: DataFrame, width: int = BUCKET_SECONDS, day_seconds: int = DAY
-) -> DataFrame:
-    """Anchor (bucket_start) of every distinct request second: columns ts, bucket_start."""
-    seconds = requests.select("ts").distinct().withColumn("day", F.floor(F.col("ts") / day_seconds))
-    exits = seconds.groupBy("day").applyInPandas(
-        _day_exits(width, day_seconds), schema="day long, exits array<int>"
-    )
-    # Chain the per-day transitions in day order: a day right after the previous one
-    # is entered at the previous day's exit offset; after an idle day, at offset 0.
-    chained = exits.agg(F.array_sort(F.collect_list(F.struct("day", "exits"))).alias("days")).select(
+def distinct_seconds(requests: DataFrame, day_seconds: int = DAY) -> DataFrame:
+    """Distinct request seconds with their UTC day: columns ts, day."""
+    return requests.select("ts").distinct().withColumn("day", F.floor(F.col("ts") / day_seconds))
+
+
+def day_exits(seconds: DataFrame, width: int = BUCKET_SECONDS, day_seconds: int = DAY) -> DataFrame:
+    """Per day, the exit offset of the anchor chain for each of the ``width`` entry offsets."""
+    return seconds.groupBy("day").applyInPandas(_day_exits(width, day_seconds), schema="day long, exits array<int>")
+
+
+def chain_days(exits: DataFrame) -> DataFrame:
+    """Entry offset of every day, chaining the per-day transitions in day order.
+
+    A day right after the previous one is entered at the previous day's exit
+    offset; after an idle day, at offset 0. One small row per day of log.
+    """
+    folded = exits.agg(F.array_sort(F.collect_list(F.struct("day", "exits"))).alias("days")).select(
         F.explode(
             F.expr(
                 """aggregate(days,
@@ -119,13 +125,29 @@ def second_anchors(
                      acc -> acc.out)"""
             )
         ).alias("e")
-    ).select(F.col("e.day").alias("day"), F.col("e.entry").alias("entry"))
-    with_entry = seconds.join(F.broadcast(chained), "day")
+    )
+    return folded.select(F.col("e.day").alias("day"), F.col("e.entry").alias("entry"))
+
+
+def assign_days(
+    seconds: DataFrame, entries: DataFrame, width: int = BUCKET_SECONDS, day_seconds: int = DAY
+) -> DataFrame:
+    """Anchor of every distinct second, folding each day from its entry offset: ts, bucket_start."""
+    with_entry = seconds.join(F.broadcast(entries), "day")
     return with_entry.groupBy("day").applyInPandas(
         _day_assign(width, day_seconds), schema="ts long, bucket_start long"
     )
 
 
+def second_anchors(
+    requests: DataFrame, width: int = BUCKET_SECONDS, day_seconds: int = DAY
+) -> DataFrame:
+    """Anchor (bucket_start) of every distinct request second: columns ts, bucket_start."""
+    seconds = distinct_seconds(requests, day_seconds)
+    entries = chain_days(day_exits(seconds, width, day_seconds))
+    return assign_days(seconds, entries, width, day_seconds)
+
+
 def minute_buckets(requests: DataFrame, width: int = BUCKET_SECONDS) -> DataFrame:
     """Every request with bucket_start, its anchored bucket."""
     anchors = second_anchors(requests, width)
@@ -140,10 +162,14 @@ def minute_metrics(requests: DataFrame, width: int = BUCKET_SECONDS, approximate
     distinct counts then run over that reduced table. ``approximate`` swaps
     the distinct counts for mergeable HLL sketches (exact while small).
     """
+    return metrics_for_anchors(requests, second_anchors(requests, width), approximate)
+
+
+def metrics_for_anchors(requests: DataFrame, anchors: DataFrame, approximate: bool = False) -> DataFrame:
+    """Per-bucket metrics of the requests whose second has an anchor in ``anchors`` (ts, bucket_start)."""
     per_second = requests.groupBy("ts", "client_ip", "backend", "elb").agg(
         F.count_if(F.col("method") == "GET").alias("_gets"), F.count("*").alias("_n")
     )
-    anchors = second_anchors(requests, width)
     rows = per_second.join(anchors, "ts")
     if approximate:
         def distinct(*cols):

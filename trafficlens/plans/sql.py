@@ -574,3 +574,13 @@ STORE_TRAINING_SET_SQL = _trailing(5)
 def load_features_sql(window: int) -> str:
     """Training rows with ``window`` trailing buckets."""
     return _trailing(window)
+
+STREAM_CLOCK_MINUTE_TRAFFIC_SQL = (
+    "WITH"
+    + _REQUESTS
+    + """
+SELECT CAST(floor(ts / 60) * 60 AS BIGINT) AS minute_start, count(*) AS requests,
+    count(*) FILTER (WHERE method = 'GET') AS gets, count(*) FILTER (WHERE method <> 'GET') AS posts,
+    count(DISTINCT client_ip) AS clients
+FROM requests GROUP BY 1"""
+)
