@@ -37,16 +37,24 @@ LINE_PATTERN = (
 FIELDS_PATTERN = r"^\S+ \S+ \S+ \S+ \S+ \S+ \S+ "
 NUMBERS_PATTERN = FIELDS_PATTERN + r"[0-9]+ [0-9]+ [0-9]+ [0-9]+ "
 
-# regexp_extract group numbers in LINE_PATTERN.
-_ELB, _CLIENT, _BACKEND, _METHOD, _URL, _VERSION = 2, 3, 4, 5, 6, 7
+# The quoted request as one group, for extracting it from a line known to be valid.
+REQUEST_PATTERN = LINE_PATTERN.replace(r'"(\S+) (\S+) (\S+)"', r'"(\S+ \S+ \S+)"')
 
 
-def _time_part(line: Column, group: int) -> Column:
-    return F.regexp_extract(line, TIME_PATTERN, group).cast("int")
+def _time_part(line: Column, start: int, length: int) -> Column:
+    # Fixed positions of YYYY-MM-DDTHH:MM:SS; only read once the line matched TIME_PATTERN.
+    return F.substring(line, start, length).cast("int")
 
 
 def _time_fields(line: Column) -> tuple[Column, ...]:
-    return tuple(_time_part(line, g) for g in range(1, 7))
+    return (
+        _time_part(line, 1, 4),
+        _time_part(line, 6, 2),
+        _time_part(line, 9, 2),
+        _time_part(line, 12, 2),
+        _time_part(line, 15, 2),
+        _time_part(line, 18, 2),
+    )
 
 
 def time_is_real(line: Column) -> Column:
@@ -71,8 +79,13 @@ def epoch_seconds(line: Column) -> Column:
     return days * 86400 + hour.cast("long") * 3600 + minute.cast("long") * 60 + second.cast("long")
 
 
+def _token(line: Column, index: int) -> Column:
+    # Tokens before the request are single-space separated in a valid line.
+    return F.get(F.split(line, " ", 5), index)
+
+
 def client_token(line: Column) -> Column:
-    return F.regexp_extract(line, LINE_PATTERN, _CLIENT)
+    return _token(line, 2)
 
 
 def has_one_colon(token: Column) -> Column:
@@ -80,7 +93,11 @@ def has_one_colon(token: Column) -> Column:
 
 
 def is_valid_line(line: Column) -> Column:
-    """The whole validity rule as one boolean expression; null lines are invalid."""
+    """The whole validity rule as one boolean expression; null lines are invalid.
+
+    One regular-expression match per line; the time and client checks then
+    read fixed positions and split tokens.
+    """
     shaped = F.coalesce(line.rlike(LINE_PATTERN), F.lit(False))
     return F.when(shaped, time_is_real(line) & has_one_colon(client_token(line))).otherwise(F.lit(False))
 
@@ -101,16 +118,13 @@ def rejection_reason(line: Column) -> Column:
 def parsed_columns(line: Column) -> list[Column]:
     """The seven request columns of a valid line."""
     client = client_token(line)
+    request = F.regexp_extract(line, REQUEST_PATTERN, 5)
     return [
         epoch_seconds(line).alias("ts"),
-        F.regexp_extract(line, LINE_PATTERN, _ELB).alias("elb"),
+        _token(line, 1).alias("elb"),
         F.substring_index(client, ":", 1).alias("client_ip"),
         F.substring_index(client, ":", -1).alias("client_port"),
-        F.regexp_extract(line, LINE_PATTERN, _BACKEND).alias("backend"),
-        F.regexp_extract(line, LINE_PATTERN, _METHOD).alias("method"),
-        F.concat_ws(
-            " ",
-            F.regexp_extract(line, LINE_PATTERN, _URL),
-            F.regexp_extract(line, LINE_PATTERN, _VERSION),
-        ).alias("url"),
+        _token(line, 3).alias("backend"),
+        F.substring_index(request, " ", 1).alias("method"),
+        F.substring_index(request, " ", -2).alias("url"),
     ]

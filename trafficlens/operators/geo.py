@@ -47,16 +47,20 @@ def locate(ips: DataFrame, ip_num_col: str, ranges: DataFrame, how: str = "left"
     columns are carried over.
     """
     listed = broadcast_if_small(_by_prefix(ranges))
-    keyed = ips.withColumn("_prefix", F.shiftright(F.col(ip_num_col), PREFIX_BITS))
+    # The lookup key is made non-null (-1 matches no range) so that the optimizer infers no
+    # not-null filter from the join; such a filter would be pushed below the aggregates into
+    # the log scan, re-run the address parser on every line and defeat exchange reuse.
+    num = F.coalesce(F.col(ip_num_col), F.lit(-1).cast("long"))
+    keyed = ips.withColumn("_prefix", F.shiftright(num, PREFIX_BITS)).withColumn("_num", num)
     cond = (
         (keyed["_prefix"] == listed["_prefix"])
-        & (keyed[ip_num_col] >= listed["ip_start"])
-        & (keyed[ip_num_col] <= listed["ip_end"])
+        & (keyed["_num"] >= listed["ip_start"])
+        & (keyed["_num"] <= listed["ip_end"])
     )
     joined = keyed.join(listed, cond, how)
     if how == "left_anti":
-        return joined.drop("_prefix")
-    return joined.drop(keyed["_prefix"]).drop(listed["_prefix"])
+        return joined.drop("_prefix", "_num")
+    return joined.drop(keyed["_prefix"]).drop(listed["_prefix"]).drop("_num")
 
 
 def geolocate_ips(probes: DataFrame, ranges: DataFrame) -> DataFrame:

@@ -33,6 +33,13 @@ SESSION_GAP = 1800
 DAY = 86400
 
 
+def _not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
+
+
 def session_starts(
     key_seconds: DataFrame,
     keys: Sequence[str] = SESSION_KEY,
@@ -47,7 +54,10 @@ def session_starts(
     """
     keys = list(keys)
     gap = lit_long(gap)
-    rows = key_seconds.withColumn("_chunk", F.floor(F.col("ts") / chunk_seconds))
+    # Stated up front (rows with null keys can never join back anyway), so the optimizer
+    # infers no extra filters that differ between the two uses of ``rows`` below; equal
+    # subtrees let Spark reuse their shuffle instead of recomputing it.
+    rows = _not_null(key_seconds, [*keys, "ts"]).withColumn("_chunk", F.floor(F.col("ts") / chunk_seconds))
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy("ts")
     rows = rows.withColumn("_prev", F.lag("ts").over(in_chunk))
     rows = rows.withColumn("_inner", F.when(F.col("ts") - F.col("_prev") >= gap, F.col("ts")))
@@ -78,6 +88,7 @@ def sessionize(
 ) -> DataFrame:
     """Every request with ``session_start``, the ts of the first request of its session."""
     keys = list(keys)
+    requests = _not_null(requests, [*keys, "ts"])
     seconds = requests.select(*keys, "ts").distinct()
     starts = session_starts(seconds, keys, gap)
     return requests.join(starts, [*keys, "ts"]).select(*requests.columns, "session_start")
