@@ -60,10 +60,12 @@ def _time_fields(line: Column) -> tuple[Column, ...]:
 def time_is_real(line: Column) -> Column:
     """True when the leading time token names a real calendar instant (no Feb 30, no hour 24)."""
     year, month, day, hour, minute, second = _time_fields(line)
-    month_ok = month.between(1, 12) & (year >= 1)
-    last_day = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    # Days in each month, January to December, for a common year.
+    month_days = F.array(*[F.lit(d) for d in (31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)])
+    last_day = F.element_at(month_days, month) + F.when((month == 2) & leap, 1).otherwise(0)
     return F.when(
-        month_ok,
+        month.between(1, 12) & (year >= 1),
         day.between(1, last_day) & hour.between(0, 23) & minute.between(0, 59) & second.between(0, 59),
     ).otherwise(F.lit(False))
 
@@ -80,8 +82,9 @@ def epoch_seconds(line: Column) -> Column:
 
 
 def _token(line: Column, index: int) -> Column:
-    # Tokens before the request are single-space separated in a valid line.
-    return F.get(F.split(line, " ", 5), index)
+    # Tokens before the request are single-space separated in a valid line; substring_index
+    # works on the UTF-8 bytes directly, without splitting the whole line.
+    return F.substring_index(F.substring_index(line, " ", index + 1), " ", -1)
 
 
 def client_token(line: Column) -> Column:
@@ -89,7 +92,8 @@ def client_token(line: Column) -> Column:
 
 
 def has_one_colon(token: Column) -> Column:
-    return (F.length(token) - F.length(F.regexp_replace(token, ":", ""))) == 1
+    first = F.locate(":", token)
+    return (first > 0) & (F.call_function("locate", F.lit(":"), token, first + 1) == 0)
 
 
 def is_valid_line(line: Column) -> Column:

@@ -57,7 +57,9 @@ def session_starts(
     # Stated up front (rows with null keys can never join back anyway), so the optimizer
     # infers no extra filters that differ between the two uses of ``rows`` below; equal
     # subtrees let Spark reuse their shuffle instead of recomputing it.
-    rows = _not_null(key_seconds, [*keys, "ts"]).withColumn("_chunk", F.floor(F.col("ts") / chunk_seconds))
+    rows = _not_null(
+        _not_null(key_seconds, [*keys, "ts"]).withColumn("_chunk", F.floor(F.col("ts") / chunk_seconds)), ["_chunk"]
+    )
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy("ts")
     rows = rows.withColumn("_prev", F.lag("ts").over(in_chunk))
     rows = rows.withColumn("_inner", F.when(F.col("ts") - F.col("_prev") >= gap, F.col("ts")))
