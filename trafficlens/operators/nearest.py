@@ -45,12 +45,12 @@ def nearest_profiles(targets: DataFrame, profiles: DataFrame) -> DataFrame:
             F.col("hits").cast("long").alias("hits"),
         ).alias("_p"),
     ).where(F.col("ip_num").isNotNull())
-    # Only targets in cities that have a profile can match.
-    cities = prof.select("city").distinct()
-    tgt = targets.select("city", "ip_num").join(cities, "city", "left_semi").select(
-        "city", "ip_num", F.lit(1).alias("_kind"), F.lit(None).cast(_PROFILE).alias("_p")
-    )
+    # Targets in cities without a profile simply find no neighbour and drop out below.
+    tgt = targets.select("city", "ip_num", F.lit(1).alias("_kind"), F.lit(None).cast(_PROFILE).alias("_p"))
     rows = prof.unionByName(tgt).withColumn("_prefix", F.shiftright("ip_num", PREFIX_BITS))
+    # Stated explicitly so the join below infers no filter that only one use of ``rows`` gets;
+    # equal subtrees let Spark reuse the shuffle instead of recomputing the profiles.
+    rows = rows.where(F.col("city").isNotNull() & F.col("ip_num").isNotNull() & F.col("_prefix").isNotNull())
 
     up = Window.partitionBy("city", "_prefix").orderBy(F.asc("ip_num"), F.asc("_kind"))
     down = Window.partitionBy("city", "_prefix").orderBy(F.desc("ip_num"), F.asc("_kind"))

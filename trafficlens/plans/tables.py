@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trafficlens.config import new_output_dir
 from trafficlens.operators.geo import geo_ranges, ip_profiles
 from trafficlens.operators.reports import ip_session_stats
 from trafficlens.operators.requests import parse_access_log
 from trafficlens.operators.sessions import sessionize, sessions_from_sessionized
 from trafficlens.sources.geo import read_geo_blocks, read_geo_locations, read_ip_probes
-from trafficlens.sources.logs import read_landed_lines
+from trafficlens.sources.logs import REQUESTS_SCHEMA, read_landed_lines
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -26,7 +27,16 @@ def landed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    return parse_access_log(landed_lines(spark, base_dir))
+    """Parsed requests, written once as a Parquet table in the shared folder and read back.
+
+    Reports use the requests several times (sessionization joins them to
+    their own per-second session starts). Reading the written table parses
+    the raw text once per query instead of once per use, cuts the lineage
+    back to the log, and gives later scans column pruning and pushed filters.
+    """
+    path = new_output_dir(spark, "requests")
+    parse_access_log(landed_lines(spark, base_dir)).write.parquet(path)
+    return spark.read.schema(REQUESTS_SCHEMA).parquet(path)
 
 
 def sessionized(spark: SparkSession, base_dir: str) -> DataFrame:
