@@ -38,3 +38,15 @@ def test_approximations_within_bounds(spark, data_dir):
         positions = [i for i, v in enumerate(lengths) if v == row.session_length]
         assert positions and positions[0] <= row.quantile * n + 0.01 * n + 1
         assert positions[-1] + 1 >= row.quantile * n - 0.01 * n
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_request_view_sql_matches_reference(spark, data_dir, scale):
+    base = f"{data_dir}/{scale}"
+    df = Q.request_view(spark, base)
+    rows = df.collect()
+    cols, expected = oracle.duckdb_rows(base, S.AVG_URL_HITS_BY_IP_SQL)
+    assert oracle.diff(rows, df.columns, expected, cols) is None
+    # Both views stay queryable for further SQL in the session.
+    assert spark.sql("SELECT count(*) FROM requests").first()[0] == Q.parse_access_log(spark, base).count()
+    assert spark.sql("SELECT count(*) FROM sessions").first()[0] == Q.sessions(spark, base).count()

@@ -22,6 +22,7 @@ from trafficlens.operators import requests as Q
 from trafficlens.functions import ipv4 as IP
 from trafficlens.plans import jobs as J
 from trafficlens.plans import tables as T
+from trafficlens.plans import views as V
 from trafficlens.sources.logs import log_lines as _log_lines
 
 # Window and instants of the default client_requests_in_range query (UTC).
@@ -101,6 +102,12 @@ def avg_url_hits_by_ip(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.avg_url_hits_by_ip(T.sessions(spark, base_dir))
 
 
+def request_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean URL hits per client IP, asked in Spark SQL over the ``requests`` and ``sessions`` views."""
+    V.register_request_views(T.requests(spark, base_dir))
+    return spark.sql(V.AVG_URL_HITS_BY_IP_VIEW_SQL)
+
+
 def ip_session_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.stats(spark, base_dir)
 
