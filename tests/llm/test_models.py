@@ -1,0 +1,126 @@
+"""Quality rules, toxicity and benchmark decontamination: exact statistics, held-out accuracy and planted cases."""
+
+import random
+import re
+from collections import Counter
+
+import numpy as np
+
+from trafficlens.llm import decontamination, quality, toxicity
+
+
+def statistics(text):
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+    often = Counter(windows)
+    covered = {i + k for i, w in enumerate(windows) if often[w] > 1 for k in range(3)}
+    lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(covered)
+
+
+def test_text_statistics_equal_plain_python(documents, odd_texts, data_dir, spark):
+    real = [r.text for r in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").collect()]
+    texts = odd_texts + real + ["a b c a b c a", "x\nx\n\nx \n y", "# | <b> a", "a a a a"]
+    rows = {r.doc_id: r for r in quality.judge_quality(documents(texts)).collect()}
+    for i, text in enumerate(texts):
+        r = rows[i]
+        expected = statistics(text)
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == expected, text
+        assert r.base_failed == (expected[0] < 50 or 100 * expected[4] > 50 * expected[0])
+        assert not (r.base_failed and r.kept)
+
+
+def test_outliers_go_and_clean_texts_stay(documents, prose):
+    clean = [prose(60 + 5 * i, i) for i in range(150)]
+    junk = [" ".join(w + "###" for w in prose(100, 1000 + i).split()) for i in range(30)]
+    rows = {r.doc_id: r.kept for r in quality.judge_quality(documents(clean + junk)).collect()}
+    assert all(rows[i] for i in range(150)) and not any(rows[i] for i in range(150, 180))
+
+
+def test_quality_filter_keeps_columns_and_works_without_python(documents, prose):
+    docs = documents([prose(80, i) for i in range(10)] + ["short", None])
+    kept = quality.keep_good_quality(docs)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == list(range(10))
+    assert quality.keep_good_quality(docs.limit(0)).count() == 0
+
+
+def test_fit_equals_plain_covariance_of_the_core(spark):
+    draw = np.random.default_rng(4)
+    rows = draw.normal(size=(4000, 5)) * 3 + 7
+    rows[:600] += 60  # far outliers, which must not move the fit
+    frame = spark.createDataFrame([("g", *map(float, r)) for r in rows], "fit_group string, " + ", ".join(f"{f} double" for f in quality.FEATURES))
+    fit = quality.fit_groups(frame).first()
+    factor = np.zeros((5, 5))
+    for i in range(5):
+        for j in range(i + 1):
+            factor[i, j] = fit[f"l{i}{j}"]
+    assert np.allclose([fit[f"m{i}"] for i in range(5)], 7, atol=0.4)
+    assert np.allclose(np.diag(factor @ factor.T) - np.square(quality.LEAST_SPREAD), 9, rtol=0.35)
+
+
+def test_severity_separates_held_out_texts(spark, documents, prose):
+    # Made-up insults; half of the texts are labelled.
+    insults, draw = ["blorp", "snarfle", "grumbus", "fnordish"], random.Random(2)
+    texts = []
+    for i in range(600):
+        words = prose(40, i).split()
+        if i % 3 == 0:
+            for _ in range(1 + i % 5):
+                words.insert(draw.randrange(len(words)), draw.choice(insults) + draw.choice(["", "s", "ly,"]))
+        texts.append(" ".join(words))
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(300)] + [(999, None)], "doc_id long, toxic int")
+    docs = documents([*texts, None, ""])
+    model = toxicity.fit(docs, labels)
+    assert (np.diff(model.thresholds) > 0).all()
+    rows = {r.doc_id: r for r in toxicity.score_severity(docs, model).collect()}
+    right = sum(rows[i].toxic == (i % 3 == 0) for i in range(300, 600))
+    assert right >= 290 and not rows[600].toxic and not rows[601].toxic
+    many, few = ([rows[i].expected_severity for i in range(300, 600, 3) if i % 5 == n] for n in (4, 0))
+    assert np.mean(many) > np.mean(few)
+
+
+def test_severity_without_labels_or_rows(spark, documents):
+    docs = documents(["one text", None])
+    model = toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))
+    assert [r.toxic for r in toxicity.score_severity(docs, model).collect()] == [False, False]
+    assert toxicity.score_severity(docs.limit(0), model).count() == 0
+
+
+def test_benchmark_items_are_found_exact_and_paraphrased(spark, documents, odd_texts, prose):
+    items = [prose(30 + i, 500 + i, vocabulary=400) for i in range(40)]
+    benchmark = spark.createDataFrame([(i, t, "x") for i, t in enumerate(items)] + [(90, None, "x"), (91, "", "x")], "item_id long, text string, bucket string")
+    draw, texts, planted = random.Random(8), list(odd_texts), set()
+    for i, item in enumerate(items[:30]):
+        words = item.split()
+        if i % 2:  # a tenth of the words replaced
+            for _ in range(len(words) // 10):
+                words[draw.randrange(len(words))] = "other"
+        planted.add((len(texts), i))
+        texts.append(f"{prose(i * 7, i, 400)} {' '.join(words).upper()}, {prose(90, i + 50, 400)}")
+    texts += [prose(200, 900 + i, 400) for i in range(40)]
+    docs = documents(texts)
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_benchmark_passages(docs, benchmark, block_items=25).collect()}
+    assert found == planted
+    kept = decontamination.drop_contaminated(docs, benchmark)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(range(len(texts))) - {d for d, _ in planted}
+
+
+def test_decontamination_of_empty_tables(spark, documents):
+    none = spark.createDataFrame([], "item_id long, text string")
+    assert decontamination.find_benchmark_passages(documents(["a b"]), none).count() == 0
+    some = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
+    assert decontamination.find_benchmark_passages(documents(["a b"]).limit(0), some).count() == 0
+
+
+def test_common_subsequence_equals_the_table_method():
+    draw = random.Random(1)
+    for _ in range(200):
+        a, b = ([draw.choice("abcd") for _ in range(draw.randrange(1, 25))] for _ in range(2))
+        table = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                table[i + 1][j + 1] = table[i][j] + 1 if x == y else max(table[i][j + 1], table[i + 1][j])
+        masks = {}
+        for i, word in enumerate(b):
+            masks[word] = masks.get(word, 0) | 1 << i
+        assert decontamination.common_subsequence(a, masks, len(b))[1] == table[-1][-1]
