@@ -7,7 +7,6 @@ import functools
 import hashlib
 import itertools
 import os
-import re
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
@@ -18,9 +17,9 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 # Ids are handed around as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# A run of letters and the punctuation behind it. The vocabulary's own splitting rule
-# always cuts between the two, so each part can be looked up by itself.
-_LETTERS_THEN_MARKS = re.compile(r"([^\W\d_]+)([.,;:!?#*$%&]*)")
+# Punctuation that ends many words. The vocabulary's own splitting rule always cuts
+# between letters and these marks, so each part can be looked up by itself.
+_MARKS = ".,;:!?#*$%&"
 
 
 def vocabulary_path(folder: str | None = None, name: str = WORD_VOCABULARY) -> str:
@@ -35,7 +34,7 @@ class WordTokenizer:
     full, which bounds a worker's memory and changes no result.
     """
 
-    def __init__(self, path: str, words: int = 300_000, stems: int = 500_000):
+    def __init__(self, path: str, words: int = 400_000, stems: int = 700_000):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
@@ -47,12 +46,15 @@ class WordTokenizer:
         self._closes_word = np.zeros(self.size, bool)
         self._closes_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+
     def _direct(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
+        return self._ids(text).tobytes()
 
     def _learn_stems(self, stems: list[str]) -> None:
         """Encode lower-case letter runs together; the ids of each end with a word-closing token."""
-        ids = np.array(self._tokenizer.encode(" ".join(stems), add_special_tokens=False).ids, ID_TYPE)
+        ids = self._ids(" ".join(stems))
         ends = np.flatnonzero(self._closes_word[ids]) + 1
         if len(ends) != len(stems):
             self._stems.update((s, self._direct(s)) for s in stems)
@@ -67,19 +69,20 @@ class WordTokenizer:
             self._stems = {"": b""}
         parts, fresh = {}, set()
         for word in words:
-            found = _LETTERS_THEN_MARKS.fullmatch(word)
-            stem = found[1].lower() if found else ""
+            stem = word.rstrip(_MARKS)
+            marks = word[len(stem) :]
+            lowered = stem.lower()
             # A capital sigma is lowered by its place in the word, which the vocabulary does not do.
-            if stem.isalpha() and "Σ" not in word:
-                parts[word] = stem, found[2]
-                if stem not in self._stems:
-                    fresh.add(stem)
-                if found[2] not in self._stems:
-                    self._stems[found[2]] = self._direct(found[2])
+            if stem.isalpha() and lowered.isalpha() and "Σ" not in word:
+                parts[word] = lowered, marks
+                if lowered not in self._stems:
+                    fresh.add(lowered)
+                if marks not in self._stems:
+                    self._stems[marks] = self._direct(marks)
             else:
                 self._words[word] = self._direct(word)
         if fresh:
-            self._learn_stems(sorted(fresh))
+            self._learn_stems(list(fresh))
         for word, (stem, marks) in parts.items():
             self._words[word] = self._stems[stem] + self._stems[marks]
 
@@ -87,13 +90,13 @@ class WordTokenizer:
         """The ids of a whole text (None: empty), without special tokens."""
         words = (text or "").replace("\n", " ").split(" ")
         found = list(map(self._words.get, words))
-        if None in found:
-            missing = {w for w, ids in zip(words, found) if ids is None}
+        gaps = [i for i, ids in enumerate(found) if ids is None]
+        if gaps:
             if len(self._words) > self._limits[0]:
                 self._words = {"": b""}
-                missing = set(words) - {""}
-            self._learn(missing)
-            found = map(self._words.__getitem__, words)
+            self._learn({words[i] for i in gaps})
+            for i in gaps:
+                found[i] = self._words[words[i]]
         return b"".join(found)
 
 
