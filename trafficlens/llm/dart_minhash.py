@@ -58,8 +58,8 @@ def _dart_counts(u: np.ndarray, mean: float) -> np.ndarray:
     return np.searchsorted(np.cumsum(np.exp(np.arange(top + 1) * np.log(mean) - mean - steps)), u)
 
 
-def signatures(owner: np.ndarray, shingle: np.ndarray, n_texts: int, k: int) -> np.ndarray:
-    """A row of ``k`` 64-bit values per text; texts without shingles have zeros."""
+def elements(owner: np.ndarray, shingle: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weighted sets as plain ones: text number and a hash for every unit of a shingle's weight."""
     order = np.lexsort((shingle, owner))
     owner, shingle = owner[order], shingle[order]
     # The n-th occurrence of a shingle is the n-th unit of its weight.
@@ -67,8 +67,12 @@ def signatures(owner: np.ndarray, shingle: np.ndarray, n_texts: int, k: int) ->
     new[1:] = (owner[1:] != owner[:-1]) | (shingle[1:] != shingle[:-1])
     heads = np.flatnonzero(new)
     nth = np.arange(len(owner)) - np.repeat(heads, np.diff(heads, append=len(owner)))
-    cell = mix(shingle + nth.astype(np.uint64) * np.uint64(0xD1B54A32D192ED03))
+    return owner, mix(shingle + nth.astype(np.uint64) * np.uint64(0xD1B54A32D192ED03))
+
 
+def signatures(owner: np.ndarray, shingle: np.ndarray, n_texts: int, k: int) -> np.ndarray:
+    """A row of ``k`` 64-bit values per text; texts without shingles have zeros."""
+    owner, cell = elements(owner, shingle)
     kept = np.zeros((n_texts, k), np.uint64)
     filled = np.zeros((n_texts, k), bool)
     filled[np.setdiff1d(np.arange(n_texts), owner)] = True

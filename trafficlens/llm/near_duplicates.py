@@ -3,10 +3,12 @@
 Texts are compared as weighted sets of word shingles. Byte-equal texts are one
 node from the start, so a text copied a million times is compared once. Nodes
 that agree in a whole band of their signature share a bucket. In every bucket
-the members are compared with one leader; what is then still apart is compared
-with all members outside the bucket's largest class. Every pair in a bucket is
-thereby either compared or already connected, without forming all pairs of the
-large groups. Compared means exactly: the weighted Jaccard similarity of the
+the members are compared with one leader, then what is outside the bucket's
+largest class with further leaders from that class, for as long as this connects
+many. Members still outside are compared with those others that share one of
+their rarest shingles, as every similar text does. Every pair in a bucket is
+thereby compared, already connected or proven different, without forming all
+pairs of the large groups. Compared means exactly: the weighted Jaccard similarity of the
 two whole texts decides.
 """
 
@@ -17,17 +19,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlens.config import new_output_dir
-from trafficlens.llm.dart_minhash import band_keys, shingle_hashes, signatures
+from trafficlens.llm.dart_minhash import band_keys, elements, shingle_hashes, signatures
 from trafficlens.llm.tokens import Remembered, plain_word
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # 22 bands of 6 rows: a pair with similarity 0.8 shares a bucket with probability 0.998.
 BANDS, ROWS = 22, 6
+# Another round of leaders follows one in which more than this share of pairs was similar. Results do not depend on it.
+WORTH_ANOTHER_LEADER = 0.05
 
 
 def _word_hash() -> Remembered:
@@ -56,12 +60,17 @@ def _signed(docs: DataFrame, bands: int, rows: int) -> DataFrame:
     ).mapInArrow(sign, "row long, doc_id long, text_key string, bands array<long>")
 
 
-def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) of nodes whose whole texts have at least this weighted Jaccard similarity."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "rep_id", "text_key"), "node")
+def _texts(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The whole text of each wanted node."""
+    needed = wanted.join(nodes.select("node", "rep_id", "text_key"), "node")
     hashed = docs.select(F.col("doc_id").cast("long"), F.md5("text").alias("key"), "text")
     same = F.col("key").eqNullSafe(F.col("text_key")) & F.col("doc_id").eqNullSafe(F.col("rep_id"))
-    texts = hashed.join(needed, same).select("node", "text").dropDuplicates(["node"]).checkpoint()
+    return hashed.join(needed, same).select("node", "text").dropDuplicates(["node"]).checkpoint()
+
+
+def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """The pairs (a, b) of nodes whose whole texts have at least this weighted Jaccard similarity."""
+    texts = _texts(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), nodes, docs)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_hash = _word_hash()
@@ -112,25 +121,93 @@ def _leader_pairs(members: DataFrame) -> DataFrame:
     return members.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
 
 
-def _pairs_still_apart(members: DataFrame, components: DataFrame) -> DataFrame:
-    """In buckets with several components: members outside the largest one, paired with members of other components.
+def _largest_components(placed: DataFrame, turn: int = 0) -> DataFrame:
+    """Buckets with several components: the largest one, and a member of it that differs from turn to turn."""
+    pick = F.min_by("node", F.struct(F.xxhash64("bucket", "node", F.lit(turn)), "node"))
+    return (
+        placed.groupBy("bucket", "component").agg(F.count("*").alias("n"), pick.alias("pick"))
+        .groupBy("bucket").agg(F.max_by(F.struct("component", "pick"), F.struct("n", "component")).alias("largest"), F.count("*").alias("components"))
+        .where("components > 1").select("bucket", F.col("largest.component").alias("largest"), F.col("largest.pick").alias("pick"))
+    )
 
-    The leader is left out, since it has been compared with everyone.
+
+def _ordered(one: str, other: str) -> list[Column]:
+    return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
+
+
+def _further_leader_pairs(placed: DataFrame, turn: int) -> DataFrame:
+    """In each bucket: one member of the largest component, paired with every member outside it."""
+    return placed.join(_largest_components(placed, turn), "bucket").where("component <> largest").select(*_ordered("node", "pick")).distinct()
+
+
+def _ranked_elements(texts: DataFrame) -> DataFrame:
+    """Every text's weighted shingles from the rarest to the most frequent: node, size, element, place (from 0), uses."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_hash = _word_hash()
+        for batch in batches:
+            for part in range(0, batch.num_rows, 200):
+                some = batch.slice(part, 200)
+                owner, element = elements(*shingle_hashes(some.column("text").to_pylist(), word_hash, SHINGLE_WORDS))
+                node, size = some.column("node").to_numpy()[owner], np.bincount(owner)[owner]
+                yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(size), pa.array(element.view(np.int64))], names=["node", "size", "element"])
+
+    found = texts.mapInArrow(split, "node long, size long, element long").checkpoint()
+    uses = found.groupBy("element").agg(F.count("*").alias("uses"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("uses", "element")) - 1
+    return found.join(uses, "element").withColumn("place", place)
+
+
+def _pairs_still_apart(placed: DataFrame, nodes: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """Pairs that may be similar, of members outside their bucket's largest component and members of other components.
+
+    Similar texts share most of their elements, so they share one of their
+    rarest. If the rarest shared one has place p in a text of n elements, at most
+    n - p are shared, which bounds how long the other text can be. Texts with
+    many elements of their own thus meet no others, however full their bucket is.
     """
-    placed = (
-        members.where("size > 2 AND node <> leader").join(components, "node", "left")
-        .select("bucket", "node", F.coalesce("component", "node").alias("component")).checkpoint()
-    )
-    largest = (
-        placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-        .groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("components"))
-        .where("components > 1").select("bucket", "largest")
-    )
-    outside = placed.join(largest, "bucket").where("component <> largest").select("bucket", F.col("node").alias("x"), F.col("component").alias("own"))
-    return (
-        outside.join(placed, "bucket").where("component <> own")
-        .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
+    standing = placed.join(_largest_components(placed), "bucket").groupBy("node").agg(
+        F.first("component").alias("component"), F.max(F.col("component") != F.col("largest")).alias("outside")
+    ).checkpoint()
+    shared = F.col("size") - F.col("place")
+    ranked = _ranked_elements(_texts(standing.select("node"), nodes, docs)).where((F.col("uses") > 1) & (shared >= least * F.col("size") - 1e-6))
+    ranked = ranked.select("node", "element", "size", shared.alias("shared")).join(standing, "node").checkpoint()
+
+    def size_class(size: Column) -> Column:
+        return F.floor(F.log(size) / F.log(F.lit(1.02)))
+
+    shortest = F.col("size") * least * (1 - 1e-9)
+    longest = F.least(F.col("shared") * (1 + least) / least - F.col("size"), F.col("size") / least) * (1 + 1e-9)
+    outside = ranked.where("outside").where(longest >= shortest).select(
+        "element", F.explode(F.sequence(size_class(shortest), size_class(longest))).alias("class"),
+        F.col("node").alias("x"), F.col("component").alias("own"), F.col("size").alias("own_size"),
     )
+    enough = F.col("shared") >= least / (1 + least) * (F.col("size") + F.col("own_size")) - 1e-6
+    others = ranked.withColumn("class", size_class(F.col("size")))
+    return outside.join(others, ["element", "class"]).where(enough & (F.col("component") != F.col("own"))).select(*_ordered("x", "node")).distinct()
+
+
+def _linked(members: DataFrame, nodes: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) that connect all similar nodes of every bucket, directly or through others."""
+
+    def placed() -> DataFrame:
+        # The first leader has been compared with everyone.
+        others = members.where("size > 2 AND node <> leader").join(connected_components(links), "node", "left")
+        return others.select("bucket", "node", F.coalesce("component", "node").alias("component")).checkpoint()
+
+    links = _similar(_leader_pairs(members), nodes, docs, least).checkpoint()
+    apart, turn = placed(), 0
+    while True:
+        pairs = _further_leader_pairs(apart, turn).checkpoint()
+        found = _similar(pairs, nodes, docs, least).checkpoint()
+        compared, similar = pairs.count(), found.count()
+        if similar:
+            links = links.union(found).checkpoint()
+            apart, turn = placed(), turn + 1
+        if similar <= compared * WORTH_ANOTHER_LEADER:
+            break
+    rest = _pairs_still_apart(apart, nodes, docs, least).checkpoint()
+    return links if rest.isEmpty() else links.union(_similar(rest, nodes, docs, least)).checkpoint()
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -154,11 +231,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, band
     shared = keyed.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size")).where("size > 1")
     members = keyed.join(shared, "bucket").checkpoint()
 
-    links = _similar(_leader_pairs(members), nodes, docs, similarity).checkpoint()
-    apart = _pairs_still_apart(members, connected_components(links)).checkpoint()
-    if not apart.isEmpty():
-        links = links.union(_similar(apart, nodes, docs, similarity)).checkpoint()
-    components = connected_components(links)
+    components = connected_components(_linked(members, nodes, docs, similarity))
 
     placed = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = placed.groupBy("component").agg(F.min("rep_id").alias("class_id"))
