@@ -7,8 +7,9 @@ A valid line holds, from its first character, single-space-separated tokens:
 
 The time is ``YYYY-MM-DDTHH:MM:SS[.fraction]Z`` and must name a real UTC
 instant; the four numeric fields are ASCII digits only (a backend status of
-``-`` fails); the request is double-quoted and holds exactly three
-non-whitespace tokens; the client token holds exactly one ``:``. Anything
+``-`` fails); the request is double-quoted, ends at the first quote before a
+space or the line's end (quotes inside a URL are part of it), and holds exactly
+three non-whitespace tokens; the client token holds exactly one ``:``. Anything
 after the request's closing quote (user agent, TLS cipher and protocol) is
 ignored.
 
@@ -30,7 +31,7 @@ LINE_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z"
     r" (\S+) (\S+) (\S+) \S+ \S+ \S+"
     r" [0-9]+ [0-9]+ [0-9]+ [0-9]+"
-    r' "(\S+) (\S+) (\S+)"'
+    r' "(\S*[^\s"]) (\S*[^\s"]) (\S+)"(?: |$)'
 )
 
 # Prefixes of LINE_PATTERN, used to name the first check a rejected line fails.
@@ -38,7 +39,7 @@ FIELDS_PATTERN = r"^\S+ \S+ \S+ \S+ \S+ \S+ \S+ "
 NUMBERS_PATTERN = FIELDS_PATTERN + r"[0-9]+ [0-9]+ [0-9]+ [0-9]+ "
 
 # The quoted request as one group, for extracting it from a line known to be valid.
-REQUEST_PATTERN = LINE_PATTERN.replace(r'"(\S+) (\S+) (\S+)"', r'"(\S+ \S+ \S+)"')
+REQUEST_PATTERN = LINE_PATTERN.replace(r'"(\S*[^\s"]) (\S*[^\s"]) (\S+)"', r'"(\S+ \S+ \S+)"')
 
 
 def _time_part(line: Column, start: int, length: int) -> Column:

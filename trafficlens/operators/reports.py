@@ -224,3 +224,17 @@ def session_summary_row(sessions: DataFrame) -> DataFrame:
         F.coalesce(labels, F.array().cast("array<string>")).alias("most_engaged_clients"),
     )
 
+
+def client_port_churn(sessionized: DataFrame) -> DataFrame:
+    """Per client IP: requests, sessions, and the mean and largest number of distinct source ports in a session."""
+    # Counting ports first keeps a busy proxy's requests out of one task.
+    per_port = sessionized.groupBy("client_ip", "backend", "session_start", "client_port").agg(F.count("*").alias("_n"))
+    per_session = per_port.groupBy("client_ip", "backend", "session_start").agg(
+        F.sum("_n").alias("_n"), F.count("*").alias("_ports")
+    )
+    return per_session.groupBy("client_ip").agg(
+        F.sum("_n").alias("requests"),
+        F.count("*").alias("sessions"),
+        F.avg("_ports").alias("avg_ports"),
+        F.max("_ports").alias("max_ports"),
+    )

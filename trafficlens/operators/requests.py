@@ -76,7 +76,7 @@ def log_file_inventory(landed: DataFrame) -> DataFrame:
     stamp = F.regexp_extract(name, _FILE_NAME, 2)
 
     def part(start: int, length: int):
-        return F.substring(stamp, start, length).cast("int")
+        return F.substring(stamp, start, length).try_cast("int")
 
     interval_end = F.try_make_timestamp(
         part(1, 4), part(5, 2), part(7, 2), part(10, 2), part(12, 2), F.lit(0), F.lit("UTC")
@@ -155,3 +155,32 @@ def requests_by_client(requests: DataFrame) -> DataFrame:
 def requests_by_time(requests: DataFrame) -> DataFrame:
     """All requests sorted by time (a range-partitioned global sort)."""
     return requests.orderBy("ts")
+
+
+def hourly_backend_errors(landed: DataFrame) -> DataFrame:
+    """Per balancer, backend and clock hour: requests, those without an answer, and other server errors.
+
+    Balancers write the backend's status as ``-`` when no backend answered.
+    Such lines are no valid requests elsewhere, but count here. Backend ``-``
+    holds the requests that the balancer answered itself.
+    """
+    line = F.col("line")
+    # With a 0 in place of the missing status, the usual rule judges the rest of the line.
+    with_status = F.regexp_replace(line, r"^((?:\S+ ){8})- ", "$10 ")
+    lines = landed.select("line", with_status.alias("_complete")).where(is_valid_line(F.col("_complete"))).select("line").distinct()
+
+    def token(n: int):
+        return F.substring_index(F.substring_index(line, " ", n), " ", -1)
+
+    hour = F.floor(epoch_seconds(line) / 3600) * 3600
+    status = token(9)
+    unanswered = (F.col("backend") == "-") | (status == "-") | status.rlike("^0+$")
+    return (
+        lines.select(token(2).alias("elb"), token(4).alias("backend"), hour.cast("long").alias("hour_start"), "line")
+        .groupBy("elb", "backend", "hour_start")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(unanswered).alias("unanswered"),
+            F.count_if(~unanswered & status.rlike("^0*5[0-9][0-9]$")).alias("server_errors"),
+        )
+    )

@@ -31,6 +31,7 @@ from trafficlens.operators.reports import (
 )
 from trafficlens.operators.requests import assert_all_valid, parse_access_log, rejected_log_lines
 from trafficlens.operators.sessions import sessions
+from trafficlens.plans.tables import BUCKET_COLUMNS, SESSION_COLUMNS, store_requests
 from trafficlens.sources.geo import read_geo_blocks, read_geo_locations, read_ip_probes
 from trafficlens.sources.logs import REQUESTS_SCHEMA, read_landed_lines
 
@@ -137,7 +138,7 @@ def session_report(spark: SparkSession, landed_path: str, out_dir: str) -> Sessi
     log is parsed and sessionized a single time.
     """
     sessions_path = f"{out_dir}/sessions"
-    sessions(parse_access_log(read_landed_lines(spark, landed_path))).write.mode("overwrite").parquet(sessions_path)
+    sessions(store_requests(read_landed_lines(spark, landed_path), SESSION_COLUMNS)).write.mode("overwrite").parquet(sessions_path)
     stored = spark.read.schema(SESSIONS_SCHEMA).parquet(sessions_path)
     url_hits_path = f"{out_dir}/avg_url_hits_by_ip"
     avg_url_hits_by_ip(stored).write.mode("overwrite").parquet(url_hits_path)
@@ -166,7 +167,7 @@ def build_ip_profiles(
     (``<profiles_path>_unlocated``) instead of being stored as profiles.
     """
     ranges = geo_ranges(read_geo_blocks(spark, blocks_path), read_geo_locations(spark, locations_path))
-    requests = parse_access_log(read_landed_lines(spark, landed_path))
+    requests = store_requests(read_landed_lines(spark, landed_path), SESSION_COLUMNS)
     # Both outputs derive from the per-IP statistics; a reliable checkpoint in the
     # shared folder computes them once and cuts the lineage back to the log.
     shared_dir(spark)
@@ -194,7 +195,8 @@ def predict_from_stored_profiles(
 
 
 def store_minute_metrics(spark: SparkSession, landed_path: str, path: str) -> DataFrame:
-    minute_metrics(parse_access_log(read_landed_lines(spark, landed_path))).write.mode("overwrite").parquet(path)
+    requests = store_requests(read_landed_lines(spark, landed_path), BUCKET_COLUMNS)
+    minute_metrics(requests).write.mode("overwrite").parquet(path)
     return spark.read.schema(METRICS_SCHEMA).parquet(path)
 
 

@@ -19,6 +19,7 @@ from trafficlens.operators import nearest as N
 from trafficlens.operators import predict as P
 from trafficlens.operators import reports as R
 from trafficlens.operators import requests as Q
+from trafficlens.operators.sessions import sessions as sessions_of
 from trafficlens.functions import ipv4 as IP
 from trafficlens.plans import jobs as J
 from trafficlens.plans import tables as T
@@ -38,7 +39,7 @@ def log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parse_access_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    return T.requests(spark, base_dir)
+    return T.parsed_requests(spark, base_dir)
 
 
 def rejected_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -56,23 +57,23 @@ def ingest_access_logs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def distinct_clients(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.distinct_clients(T.requests(spark, base_dir))
+    return Q.distinct_clients(T.parsed_requests(spark, base_dir))
 
 
 def approx_distinct_clients(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.approx_distinct_clients(T.requests(spark, base_dir))
+    return Q.approx_distinct_clients(T.parsed_requests(spark, base_dir))
 
 
 def client_requests_in_range(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.client_requests_in_range(T.requests(spark, base_dir), RANGE_LO, RANGE_HI)
+    return Q.client_requests_in_range(T.requests(spark, base_dir, ("client_ip", "url", "ts")), RANGE_LO, RANGE_HI)
 
 
 def requests_by_client(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.requests_by_client(T.requests(spark, base_dir))
+    return Q.requests_by_client(T.parsed_requests(spark, base_dir))
 
 
 def requests_by_time(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.requests_by_time(T.requests(spark, base_dir))
+    return Q.requests_by_time(T.parsed_requests(spark, base_dir))
 
 
 # --- sessions ---------------------------------------------------------------------------------
@@ -130,11 +131,12 @@ def session_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def client_session_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.client_session_summary(T.requests(spark, base_dir), T.sessions(spark, base_dir))
+    requests = T.requests(spark, base_dir, T.SESSION_COLUMNS)
+    return R.client_session_summary(requests, sessions_of(requests))
 
 
 def session_gap_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.session_gap_sweep(T.requests(spark, base_dir))
+    return R.session_gap_sweep(T.requests(spark, base_dir, ("ts", "client_ip", "backend")))
 
 
 def sessions_within_ten_minutes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -142,11 +144,12 @@ def sessions_within_ten_minutes(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def backend_session_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.backend_session_summary(T.requests(spark, base_dir), T.sessions(spark, base_dir))
+    requests = T.requests(spark, base_dir, T.SESSION_COLUMNS)
+    return R.backend_session_summary(requests, sessions_of(requests))
 
 
 def top_clients_by_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.top_clients_by_requests(T.requests(spark, base_dir), 10)
+    return R.top_clients_by_requests(T.requests(spark, base_dir, ("client_ip",)), 10)
 
 
 def top_clients_by_session_time(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -161,6 +164,16 @@ def daily_session_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.daily_session_summary(T.sessions(spark, base_dir))
 
 
+def client_port_churn(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct source ports per session of each client IP: many for shared proxies, few for single browsers."""
+    return R.client_port_churn(T.sessionized(spark, base_dir))
+
+
+def hourly_backend_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests per backend and clock hour that no backend answered or that failed there."""
+    return Q.hourly_backend_errors(T.landed_lines(spark, base_dir))
+
+
 # --- geo and prediction -----------------------------------------------------------------------
 
 
@@ -226,7 +239,7 @@ def predict_ip_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def country_hourly_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
-    return G.country_hourly_traffic(T.requests(spark, base_dir), T.ranges(spark, base_dir))
+    return G.country_hourly_traffic(T.requests(spark, base_dir, ("ts", "client_ip")), T.ranges(spark, base_dir))
 
 
 def sessions_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -237,23 +250,23 @@ def sessions_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def minute_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
-    return B.minute_buckets(T.requests(spark, base_dir))
+    return B.minute_buckets(T.requests(spark, base_dir, T.BUCKET_COLUMNS))
 
 
 def minute_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return B.minute_metrics(T.requests(spark, base_dir))
+    return B.minute_metrics(T.requests(spark, base_dir, T.BUCKET_COLUMNS))
 
 
 def approx_minute_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return B.minute_metrics(T.requests(spark, base_dir), approximate=True)
+    return B.minute_metrics(T.requests(spark, base_dir, T.BUCKET_COLUMNS), approximate=True)
 
 
 def next_minute_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    return FE.next_minute_load(B.minute_metrics(T.requests(spark, base_dir)))
+    return FE.next_minute_load(B.minute_metrics(T.requests(spark, base_dir, T.BUCKET_COLUMNS)))
 
 
 def load_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return FE.load_features(B.minute_metrics(T.requests(spark, base_dir)), FE.DEFAULT_WINDOW)
+    return FE.load_features(B.minute_metrics(T.requests(spark, base_dir, T.BUCKET_COLUMNS)), FE.DEFAULT_WINDOW)
 
 
 def _stored_metrics(spark: SparkSession, base_dir: str, out: str) -> DataFrame:

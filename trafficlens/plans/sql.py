@@ -15,7 +15,7 @@ from __future__ import annotations
 _LINE_RE = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z"
     r" (\S+) (\S+) (\S+) \S+ \S+ \S+ [0-9]+ [0-9]+ [0-9]+ [0-9]+"
-    r' "(\S+) (\S+) (\S+)"'
+    r' "(\S*[^\s"]) (\S*[^\s"]) (\S+)"(?: |$)'
 )
 
 _VALID_LINE = f"""(
@@ -584,3 +584,38 @@ SELECT CAST(floor(ts / 60) * 60 AS BIGINT) AS minute_start, count(*) AS requests
     count(DISTINCT client_ip) AS clients
 FROM requests GROUP BY 1"""
 )
+
+CLIENT_PORT_CHURN_SQL = (
+    "WITH"
+    + _SESSIONS
+    + """,
+ports AS (
+    SELECT client_ip, backend, session_start, count(*) AS requests, count(DISTINCT client_port) AS ports
+    FROM sessionized GROUP BY ALL
+)
+SELECT client_ip, CAST(sum(requests) AS BIGINT) AS requests, count(*) AS sessions,
+    avg(ports) AS avg_ports, max(ports) AS max_ports
+FROM ports GROUP BY client_ip"""
+)
+
+# Lines whose backend status is '-' are valid here; a 0 in its place lets the common pattern judge the rest.
+HOURLY_BACKEND_ERRORS_SQL = f"""WITH
+statuses AS (
+    SELECT DISTINCT line AS original, split_part(line, ' ', 9) AS status,
+        regexp_replace(line, '^((?:\\S+ ){{8}})- ', '\\1' || '0 ') AS line
+    FROM lb_log_lines
+),
+hours AS (
+    SELECT split_part(line, ' ', 2) AS elb, split_part(line, ' ', 4) AS backend, status,
+        CAST(epoch(strptime(substr(line, 1, 13), '%Y-%m-%dT%H')) AS BIGINT) AS hour_start
+    FROM statuses WHERE {_VALID_LINE}
+),
+judged AS (
+    SELECT *, backend = '-' OR status = '-' OR regexp_full_match(status, '0+') AS unanswered,
+        regexp_full_match(status, '0*5[0-9][0-9]') AS failed
+    FROM hours
+)
+SELECT elb, backend, hour_start, count(*) AS requests,
+    count(*) FILTER (unanswered) AS unanswered, count(*) FILTER (failed AND NOT unanswered) AS server_errors
+FROM judged GROUP BY elb, backend, hour_start
+HAVING count(*) > 0"""

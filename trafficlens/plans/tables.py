@@ -7,15 +7,19 @@ lines), ``geo_blocks`` and ``geo_locations`` (the geo database) and
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from trafficlens.config import new_output_dir
 from trafficlens.operators.geo import geo_ranges, ip_profiles
 from trafficlens.operators.reports import ip_session_stats
 from trafficlens.operators.requests import parse_access_log
-from trafficlens.operators.sessions import sessionize, sessions_from_sessionized
+from trafficlens.operators.sessions import sessionize
+from trafficlens.operators.sessions import sessions as sessions_of
 from trafficlens.sources.geo import read_geo_blocks, read_geo_locations, read_ip_probes
-from trafficlens.sources.logs import REQUESTS_SCHEMA, read_landed_lines
+from trafficlens.sources.logs import REQUEST_COLUMNS, REQUESTS_SCHEMA, read_landed_lines
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -26,17 +30,31 @@ def landed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_landed_lines(spark, table_path(base_dir, "lb_log_lines"))
 
 
-def requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Parsed requests, written once as a Parquet table in the shared folder and read back.
+# What sessions, and what anchored buckets, need of a request. URLs are most of the log's bytes.
+SESSION_COLUMNS = ("ts", "client_ip", "client_port", "backend", "url")
+BUCKET_COLUMNS = ("ts", "elb", "client_ip", "backend", "method")
+
+
+def parsed_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parsed requests as a lazy plan, for queries that use them once. Nothing is written."""
+    return parse_access_log(landed_lines(spark, base_dir))
+
 
-    Reports use the requests several times (sessionization joins them to
-    their own per-second session starts). Reading the written table parses
-    the raw text once per query instead of once per use, cuts the lineage
-    back to the log, and gives later scans column pruning and pushed filters.
+def store_requests(landed: DataFrame, columns: Sequence[str] = REQUEST_COLUMNS) -> DataFrame:
+    """Parsed requests, written once to the shared folder with only the named columns and read back.
+
+    For jobs that use the requests several times (sessionization joins them to
+    their own per-second session starts): the raw text is then read and parsed
+    once, and a lost executor recomputes from the table.
     """
+    spark = landed.sparkSession
     path = new_output_dir(spark, "requests")
-    parse_access_log(landed_lines(spark, base_dir)).write.parquet(path)
-    return spark.read.schema(REQUESTS_SCHEMA).parquet(path)
+    parse_access_log(landed).select(*columns).write.parquet(path)
+    return spark.read.schema(StructType([REQUESTS_SCHEMA[c] for c in columns])).parquet(path)
+
+
+def requests(spark: SparkSession, base_dir: str, columns: Sequence[str] = REQUEST_COLUMNS) -> DataFrame:
+    return store_requests(landed_lines(spark, base_dir), columns)
 
 
 def sessionized(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -44,7 +62,7 @@ def sessionized(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sessions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sessions_from_sessionized(sessionized(spark, base_dir))
+    return sessions_of(requests(spark, base_dir, SESSION_COLUMNS))
 
 
 def ranges(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -48,7 +49,7 @@ REJECTS_STORE_SCHEMA = T.StructType(
         T.StructField("line_no", T.LongType()),
         T.StructField("line", T.StringType()),
         T.StructField("reason", T.StringType()),
-        T.StructField("ingest_date", T.DateType()),
+        T.StructField("file_date", T.StringType()),
     ]
 )
 
@@ -57,13 +58,26 @@ def _date_of(ts: str) -> F.Column:
     return F.date_from_unix_date(F.floor(F.col(ts) / 86400).cast("int"))
 
 
+def _file_date(name: F.Column) -> F.Column:
+    """Date in a delivered file's name (yyyymmdd), the same whenever the file lands; 'none' for other names."""
+    found = F.regexp_extract(name, r"_([0-9]{8})T[0-9]{4}Z_", 1)
+    return F.when(found == "", "none").otherwise(F.concat(F.lit("d"), found))
+
+
+def _read_if_present(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """The table at ``path``, or None when there is none yet. Any other error is raised."""
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def _ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition: str | None) -> None:
     """Create an empty table at ``path`` when none is there yet (never touches an existing one)."""
-    try:
-        spark.read.schema(schema).parquet(path).limit(0).collect()
+    if _read_if_present(spark.read.schema(schema), path) is not None:
         return
-    except Exception:
-        pass
     writer = spark.createDataFrame([], schema).write.mode("append")
     if partition:
         writer = writer.partitionBy(partition)
@@ -106,17 +120,17 @@ def ingest_batch(batch: DataFrame, store_path: str, rejects_path: str) -> DataFr
             "line_no",
             "line",
             rejection_reason(line).alias("reason"),
-            F.date_from_unix_date(F.floor(F.unix_seconds("ingest_ts") / 86400).cast("int")).alias("ingest_date"),
+            _file_date(F.col("source_file")).alias("file_date"),
         )
         .cache()
     )
-    bad_dates = [r[0] for r in bad.select("ingest_date").distinct().collect()]
+    bad_dates = [r[0] for r in bad.select("file_date").distinct().collect()]
     if bad_dates:
         seen = spark.read.schema(REJECTS_STORE_SCHEMA).parquet(rejects_path).where(
-            F.col("ingest_date").isin(bad_dates)
+            F.col("file_date").isin(bad_dates)
         )
         new_bad = bad.join(seen.select("source_file", "line_no"), ["source_file", "line_no"], "left_anti")
-        new_bad.write.mode("append").partitionBy("ingest_date").parquet(rejects_path)
+        new_bad.write.mode("append").partitionBy("file_date").parquet(rejects_path)
     bad.unpersist()
     return parsed
 
@@ -142,7 +156,7 @@ def start(
     run it again later to pick up newly landed files from the checkpoint.
     """
     _ensure_table(spark, store_path, STORE_SCHEMA, "request_date")
-    _ensure_table(spark, rejects_path, REJECTS_STORE_SCHEMA, "ingest_date")
+    _ensure_table(spark, rejects_path, REJECTS_STORE_SCHEMA, "file_date")
     reader = spark.readStream.schema(LOG_LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -246,10 +260,8 @@ def anchored_metrics_maintainer(state_path: str, out_path: str) -> Callable[[Dat
         _overwrite_partitions(B.day_exits(seconds_of(data_days)), exits_path, "day")
         exits = spark.read.schema("exits array<int>, day long").parquet(exits_path)
         entries = {r["day"]: r["entry"] for r in B.chain_days(exits).collect()}
-        try:
-            before = {r["day"]: r["entry"] for r in spark.read.parquet(entries_path).collect()}
-        except Exception:
-            before = {}
+        earlier = _read_if_present(spark.read.schema("day long, entry int"), entries_path)
+        before = {r["day"]: r["entry"] for r in earlier.collect()} if earlier is not None else {}
         moved = {d for d, e in entries.items() if before.get(d) != e}
         affected = sorted(moved | set(data_days) | {r["d0"] for r in touched_rows if r["d0"] in entries})
         needed = sorted({d for d in affected} | {d + 1 for d in affected if d + 1 in entries})
@@ -257,7 +269,11 @@ def anchored_metrics_maintainer(state_path: str, out_path: str) -> Callable[[Dat
         anchors = B.assign_days(seconds_of(needed), entry_rows)
         rows = store.where(F.col("request_date").isin([_date(d) for d in needed])).select(*REQUEST_COLUMNS)
         metrics = B.metrics_for_anchors(rows, anchors).withColumn("day", F.floor(F.col("bucket_start") / B.DAY))
-        _overwrite_partitions(metrics.where(F.col("day").isin(affected)), out_path, "day")
+        # A day can lose its last bucket to the day before. One row without values per day makes
+        # sure that every affected day's partition is written over; readers skip these rows.
+        marks = spark.createDataFrame([(d,) for d in affected], "day long")
+        rebuilt = metrics.where(F.col("day").isin(affected)).unionByName(marks, allowMissingColumns=True)
+        _overwrite_partitions(rebuilt, out_path, "day")
         spark.createDataFrame(sorted(entries.items()), "day long, entry int").write.mode("overwrite").parquet(
             entries_path
         )
@@ -316,10 +332,10 @@ def read_ingested(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFra
     """The request store (as the requests table) and the rejects table of a stream."""
     p = _paths(out_dir)
     requests = read_store(spark, p["store"]).select(*REQUEST_COLUMNS, "request_date")
-    rejects = spark.read.schema(REJECTS_STORE_SCHEMA).parquet(p["rejects"]).drop("ingest_date")
+    rejects = spark.read.schema(REJECTS_STORE_SCHEMA).parquet(p["rejects"]).drop("file_date")
     return requests, rejects
 
 
 def read_output(spark: SparkSession, out_dir: str, columns: list[str]) -> DataFrame:
-    """The maintained table of a stream, without its partition column."""
-    return spark.read.parquet(_paths(out_dir)["output"]).select(*columns)
+    """The maintained table of a stream, without its partition column and rows that only mark a partition."""
+    return spark.read.parquet(_paths(out_dir)["output"]).select(*columns).dropna("all")
