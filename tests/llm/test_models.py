@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from trafficlens.llm import decontamination, quality, toxicity
 
@@ -112,6 +113,17 @@ def test_decontamination_of_empty_tables(spark, documents):
     assert decontamination.find_benchmark_passages(documents(["a b"]).limit(0), some).count() == 0
 
 
+def test_words_are_plain_and_sums_equal_a_loop():
+    texts = ["  A, (b)\n--\t\u00c9t\u00e9! ", None, "", "x"]
+    lengths, words = decontamination.plain_words(pa.array(texts))
+    assert lengths.tolist() == [4, 1, 1, 1] and words.to_pylist() == ["a", "b", "--", "\u00e9t\u00e9", "", "", "x"]
+    draw = np.random.default_rng(3)
+    values, picked, group = draw.normal(size=(9, 4)), draw.integers(0, 9, 300), np.sort(draw.integers(0, 40, 300) ** 2 // 40)
+    groups, sums = decontamination._sums(values, picked, group)
+    assert sorted(groups) == sorted(set(group.tolist()))
+    assert all(np.allclose(total, values[picked[group == g]].sum(0)) for g, total in zip(groups, sums))
+
+
 def test_common_subsequence_equals_the_table_method():
     draw = random.Random(1)
     for _ in range(200):

@@ -13,18 +13,23 @@ bounded by a block's vocabulary, however many items or texts there are.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Hashable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trafficlens.llm.tokens import Remembered, plain_word
+from trafficlens.config import new_output_dir
+from trafficlens.llm.tokens import EDGE_MARKS
 
 MATCHES_SCHEMA = "doc_id long, item_id long, first_word long, last_word long, overlap double"
 _SEGMENT = 32  # words; a window is two neighbouring segments
+_STRETCH = 4096  # segments handled at once
+_ID = np.dtype("<i4")
 
 
 @dataclass(frozen=True)
@@ -40,10 +45,9 @@ class Rules:
 
 @dataclass(frozen=True)
 class _Space:
-    """A block of items, the ids of their words, and how these words enter the latent space."""
+    """A block of items as word ids, and how these words enter the latent space."""
 
-    items: list[tuple[int, list[str]]]
-    vocabulary: dict[str, int]
+    items: list[tuple[int, list[int]]]
     weights: np.ndarray  # 0 for words that take no part in retrieval
     basis: np.ndarray | None = None  # word x dimension, scaled by weight
 
@@ -51,49 +55,109 @@ class _Space:
         """Items cut into stretches no longer than a window, and the item each belongs to."""
         owner, words = [], []
         for i, (_, item) in enumerate(self.items):
-            n = max(1, round(len(item) / (1.5 * _SEGMENT)))
-            for part in np.array_split([self.vocabulary[w] for w in item], n):
+            for part in np.array_split(item, max(1, round(len(item) / (1.5 * _SEGMENT)))):
                 owner.append(i)
                 words.append(part.tolist())
         return np.array(owner, np.int64), words
 
 
-def _segments(texts: list[str | None], known: Remembered) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
-    """Per text: its position, the known words' ids and segments, and the number of segments."""
-    for i, text in enumerate(texts):
-        words = (text or "").split()
-        ids = known.all(words, np.int32)
-        at = np.flatnonzero(ids >= 0)
-        yield i, ids[at], at // _SEGMENT, -(-len(words) // _SEGMENT)
+def plain_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The number of words in each text, and all words in a row: lower case, without punctuation at either end.
 
+    Words of punctuation alone stay. Null and empty texts have one empty word.
+    """
+    split = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(pc.fill_null(texts, ""))))
+    words = split.flatten()
+    bare = pc.utf8_trim(words, EDGE_MARKS)
+    return pc.list_value_length(split).to_numpy(), pc.if_else(pc.equal(bare, ""), words, bare)
+
+
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 200) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, rows) for batch in batches for start in range(0, batch.num_rows, rows))
+
+
+def _encoded(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Every text as the vocabulary ids of its words (-1: not in it), stored, so that later passes read no text."""
 
-def _known(vocabulary: dict[str, int]) -> Remembered:
-    return Remembered(lambda word: vocabulary.get(plain_word(word), -1))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = pa.array(vocabulary, pa.string())
+        for some in _slices(batches):
+            lengths, words = plain_words(some.column(1))
+            ids = pc.fill_null(pc.index_in(words, value_set=known), -1).to_numpy().astype(_ID)
+            texts = [part.tobytes() for part in np.split(ids, np.cumsum(lengths)[:-1])]
+            yield pa.RecordBatch.from_arrays([some.column(0), pa.array(texts, pa.binary())], names=["doc_id", "words"])
 
+    path = new_output_dir(docs.sparkSession, "benchmark-words")
+    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, words binary").write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+class _Texts:
+    """Several encoded texts in a row, cut into segments.
+
+    Each text ends with an empty segment, so no window of two neighbouring
+    segments with words joins two texts.
+    """
 
-def _segment_counts(texts: DataFrame, vocabulary: dict[str, int]) -> np.ndarray:
-    """Segments of the corpus that hold each word; the last entry counts all segments."""
+    def __init__(self, words: pa.Array):
+        raw = words.to_pylist()
+        self.ids = np.frombuffer(b"".join(raw), _ID)
+        lengths = np.array([len(r) // _ID.itemsize for r in raw], np.int64)
+        self.start = np.concatenate([[0], np.cumsum(lengths)])
+        self.first_segment = np.concatenate([[0], np.cumsum(-(-lengths // _SEGMENT) + 1)])
+        position = np.arange(len(self.ids)) - np.repeat(self.start[:-1], lengths)
+        self.segment = np.repeat(self.first_segment[:-1], lengths) + position // _SEGMENT
+
+    def stretches(self, weights: np.ndarray, overlap: int = 0) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """First segment, ids and segments (from 0) of the weighing words, for a bounded number of segments at a time."""
+        at = np.flatnonzero((self.ids >= 0) & (weights[self.ids] > 0))
+        ids, segment = self.ids[at], self.segment[at]
+        for first in range(0, int(self.first_segment[-1]), _STRETCH):
+            low, high = np.searchsorted(segment, [first, first + _STRETCH + overlap])
+            if low < high:
+                yield first, ids[low:high], segment[low:high] - first
+
+
+def _segment_counts(texts: DataFrame, size: int) -> np.ndarray:
+    """Segments of the corpus that hold each of ``size`` words; the last entry counts all segments."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, total = _known(vocabulary), np.zeros(len(vocabulary) + 1, np.int64)
-        for batch in batches:
-            for _, ids, segment, n in _segments(batch.column(0).to_pylist(), known):
-                total[:-1] += np.bincount(np.unique(segment * len(vocabulary) + ids) % len(vocabulary), minlength=len(vocabulary))
-                total[-1] += n
+        total = np.zeros(size + 1, np.int64)
+        for some in _slices(batches):
+            part = _Texts(some.column(0))
+            known = part.ids >= 0
+            total[:-1] += np.bincount(np.unique(part.segment[known] * size + part.ids[known]) % size, minlength=size)
+            total[-1] += part.first_segment[-1] - some.num_rows
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["word", "n"])
 
     rows = texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(len(vocabulary) + 1, np.int64)
+    counts = np.zeros(size + 1, np.int64)
     counts[rows.column("word").to_numpy()] = rows.column("n").to_numpy()
     return counts
 
 
-def _sums(values: np.ndarray, group: np.ndarray, n: int) -> np.ndarray:
-    """Row sums of each group; ``group`` ascends."""
-    out = np.zeros((n, values.shape[1]), values.dtype)
-    if len(group):
-        heads = np.flatnonzero(np.diff(group, prepend=-1))
-        out[group[heads]] = np.add.reduceat(values, heads)
+def _sums(values: np.ndarray, picked: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct groups, and for each the sum of its ``picked`` rows of ``values``; ``group`` ascends and is not empty.
+
+    Adds the first rows of all groups, then the second ones and so on. With the
+    longest groups in front, every step works on a leading part of the sums.
+    """
+    heads = np.flatnonzero(np.diff(group, prepend=-1))
+    longer = -np.diff(heads, append=len(group))
+    order = np.argsort(longer, kind="stable")
+    heads, longer = heads[order], longer[order]
+    sums = values[picked[heads]]
+    for i in range(1, -longer[0]):
+        n = np.searchsorted(longer, -i)
+        sums[:n] += values[picked[heads[:n] + i]]
+    return group[heads], sums
+
+
+def _segment_sums(values: np.ndarray, ids: np.ndarray, segment: np.ndarray) -> np.ndarray:
+    """Per segment the sum of its words' rows of ``values``, and one empty segment at the end."""
+    out = np.zeros((segment[-1] + 2, values.shape[1]), values.dtype)
+    groups, sums = _sums(values, ids, segment)
+    out[groups] = sums
     return out
 
 
@@ -107,17 +171,13 @@ def _sketch(texts: DataFrame, space: _Space, probe: np.ndarray) -> tuple[np.ndar
     scaled = (probe * space.weights[:, None]).astype(np.float32)
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, total = _known(space.vocabulary), np.zeros((len(space.vocabulary), width + 1))
-        for batch in batches:
-            for _, ids, segment, n in _segments(batch.column(0).to_pylist(), known):
-                used = space.weights[ids] > 0
-                ids, segment = ids[used], segment[used]
-                if len(ids):
-                    rows = _sums(scaled[ids], segment, n)[segment]
-                    order = np.argsort(ids, kind="stable")
-                    heads = np.flatnonzero(np.diff(ids[order], prepend=-1))
-                    total[ids[order][heads], :width] += np.add.reduceat(rows[order], heads)
-                    total[:, width] += np.bincount(ids, minlength=len(total))
+        total = np.zeros((len(space.weights), width + 1))
+        for some in _slices(batches):
+            for _, ids, segment in _Texts(some.column(0)).stretches(space.weights):
+                order = np.argsort(ids, kind="stable")
+                words, sums = _sums(_segment_sums(scaled, ids, segment), segment[order], ids[order])
+                total[words, :width] += sums
+                total[:, width] += np.bincount(ids, minlength=len(total))
         total[:, :width] *= space.weights[:, None]
         total[:, width] *= space.weights**2
         starts = range(0, len(total), stretch)
@@ -134,7 +194,7 @@ def _sketch(texts: DataFrame, space: _Space, probe: np.ndarray) -> tuple[np.ndar
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([total.astype("<f4").tobytes()])], names=["first", "sums"])
 
     added = texts.mapInArrow(partial, "first long, sums binary").groupBy("first").applyInArrow(add, "first long, sums binary")
-    out = np.zeros((len(space.vocabulary), width + 1))
+    out = np.zeros((len(space.weights), width + 1))
     for row in added.toLocalIterator():
         sums = np.frombuffer(row["sums"], "<f4").reshape(-1, width + 1)
         out[row["first"] : row["first"] + len(sums)] = sums
@@ -147,11 +207,11 @@ def _latent_space(texts: DataFrame, space: _Space, dimensions: int, spare: int =
     One pass over the corpus multiplies its Gram matrix with a random probe; the
     directions follow from that product alone.
     """
-    width = min(dimensions + spare, len(space.vocabulary))
-    probe = np.linalg.qr(np.random.default_rng(seed).standard_normal((len(space.vocabulary), width)))[0]
+    width = min(dimensions + spare, len(space.weights))
+    probe = np.linalg.qr(np.random.default_rng(seed).standard_normal((len(space.weights), width)))[0]
     product, trace = _sketch(texts, space, probe)
     _, pieces = space.pieces()
-    rows = np.zeros((len(pieces), len(space.vocabulary)), np.float32)
+    rows = np.zeros((len(pieces), len(space.weights)), np.float32)
     for row, words in zip(rows, pieces):
         np.add.at(row, words, space.weights[words])
     rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
@@ -165,7 +225,7 @@ def _latent_space(texts: DataFrame, space: _Space, dimensions: int, spare: int =
     return replace(space, basis=(basis * space.weights[:, None]).astype(np.float32))
 
 
-def common_subsequence(words: list[str], masks: dict[str, int], length: int) -> tuple[int, int]:
+def common_subsequence(words: list[Hashable], masks: dict[Hashable, int], length: int) -> tuple[int, int]:
     """Longest common subsequence with an item, as the item's matched positions (bits) and their number.
 
     ``masks`` has a bit for every position of a word in the item. One step of
@@ -180,58 +240,75 @@ def common_subsequence(words: list[str], masks: dict[str, int], length: int) ->
     return row, row.bit_count()
 
 
-def _check(words: list[str], item: list[str], rules: Rules) -> float | None:
-    """Share of the item found in order, if it and the closing words suffice."""
+class _Check:
+    """Whether a region of a text holds an item: its words in order, its closing words among them."""
+
+    def __init__(self, item: list[int], rules: Rules):
+        self._rules = rules
+        self._words = set(item)
+        self._parts = []
+        for part in (item, item[-max(1, round(len(item) * rules.answer_share)) :]):
+            masks: dict[int, int] = {}
+            for i, word in enumerate(part):
+                masks[word] = masks.get(word, 0) | 1 << i
+            self._parts.append((masks, len(part)))
 
-    def share(part: list[str]) -> float:
-        masks: dict[str, int] = {}
-        for i, word in enumerate(part):
-            masks[word] = masks.get(word, 0) | 1 << i
-        return common_subsequence(words, masks, len(part))[1] / len(part)
+    def overlap(self, words: list[int]) -> float | None:
+        """Share of the item found in order, if it and the closing words suffice."""
 
-    found = share(item)
-    if found < rules.overlap:
-        return None
-    closing = item[-max(1, round(len(item) * rules.answer_share)) :]
-    return found if found >= rules.without_answer or share(closing) >= rules.answer_overlap else None
+        def share(masks: dict[int, int], length: int) -> float:
+            return common_subsequence(words, masks, length)[1] / length
 
+        whole, closing = self._parts
+        # Words that the region lacks cannot be found in order.
+        if (whole[1] - len(self._words.difference(words))) / whole[1] < self._rules.overlap:
+            return None
+        found = share(*whole)
+        if found < self._rules.overlap:
+            return None
+        return found if found >= self._rules.without_answer or share(*closing) >= self._rules.answer_overlap else None
 
-def _search(docs: DataFrame, space: _Space, rules: Rules) -> DataFrame:
+
+def _search(texts: DataFrame, space: _Space, rules: Rules) -> DataFrame:
     owner, pieces = space.pieces()
     targets = np.stack([space.basis[words].sum(0) for words in pieces])
     targets /= np.maximum(np.linalg.norm(targets, axis=1, keepdims=True), 1e-9)
 
+    def near_windows(part: _Texts) -> Iterator[tuple[int, int, int]]:
+        """Text, position of its first word, and item of every window close to a piece of an item."""
+        for first, ids, segment in part.stretches(space.weights, overlap=1):
+            sums = _segment_sums(space.basis, ids, segment)
+            # The last segment of a stretch opens the next one.
+            windows = (sums[:-1] + sums[1:])[:_STRETCH]
+            length = np.linalg.norm(windows, axis=1)
+            filled = np.flatnonzero(length > 0)
+            window, piece = np.nonzero(windows[filled] @ targets.T >= rules.cosine * length[filled, None])
+            at = first + filled[window]
+            text = np.searchsorted(part.first_segment, at, "right") - 1
+            inside = at + 1 < part.first_segment[text + 1]
+            begin = (at - part.first_segment[text]) * _SEGMENT
+            yield from zip(text[inside].tolist(), begin[inside].tolist(), owner[piece[inside]].tolist())
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _known(space.vocabulary)
-        for batch in batches:
-            doc_ids, texts, rows = batch.column(0).to_pylist(), batch.column(1).to_pylist(), []
-            for i, ids, segment, n in _segments(texts, known):
-                used = space.weights[ids] > 0
-                if not used.any():
-                    continue
-                sums = _sums(space.basis[ids[used]], segment[used], n + 1)
-                windows = sums[:-1] + sums[1:]
-                length = np.linalg.norm(windows, axis=1)
-                filled = np.flatnonzero(length > 0)
-                near = windows[filled] @ targets.T >= rules.cosine * length[filled, None]
-                best: dict[int, tuple[float, int, int]] = {}
-                words = None
-                for window, piece in zip(*np.nonzero(near)):
-                    words = words or list(map(plain_word, texts[i].split()))
-                    item = space.items[owner[piece]][1]
-                    first = max(0, int(filled[window]) * _SEGMENT - len(item))
-                    last = min(len(words), (int(filled[window]) + 2) * _SEGMENT + len(item))
-                    found = _check(words[first:last], item, rules)
-                    if found and found > best.get(owner[piece], (0.0,))[0]:
-                        best[owner[piece]] = found, first, last - 1
-                rows += [(doc_ids[i], space.items[o][0], first, last, found) for o, (found, first, last) in best.items()]
+        checks = [_Check(item, rules) for _, item in space.items]
+        for some in _slices(batches):
+            part, doc_ids = _Texts(some.column(1)), some.column(0).to_pylist()
+            best: dict[tuple[int, int], tuple[float, int, int]] = {}
+            for text, begin, i in near_windows(part):
+                margin, start = len(space.items[i][1]), part.start[text]
+                first, last = max(0, begin - margin), int(min(part.start[text + 1] - start, begin + 2 * _SEGMENT + margin))
+                words = part.ids[start + first : start + last]
+                found = checks[i].overlap(words[words >= 0].tolist())
+                if found and found > best.get((text, i), (0.0,))[0]:
+                    best[text, i] = found, first, last - 1
+            rows = [(doc_ids[text], space.items[i][0], first, last, found) for (text, i), (found, first, last) in best.items()]
             columns = zip(*rows) if rows else [[]] * 5
             types = [pa.int64()] * 4 + [pa.float64()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, types)], names=["doc_id", "item_id", "first_word", "last_word", "overlap"]
             )
 
-    return docs.mapInArrow(search, MATCHES_SCHEMA)
+    return texts.mapInArrow(search, MATCHES_SCHEMA)
 
 
 def find_benchmark_passages(
@@ -246,31 +323,31 @@ def find_benchmark_passages(
     Null and empty texts and items match nothing; repeated documents and items
     match as often as they occur; null ids stay null; other columns are ignored.
     """
-    spark = docs.sparkSession
-    chosen = docs.select(F.col("doc_id").cast("long"), "text")
-    found = spark.createDataFrame([], MATCHES_SCHEMA)
-    block: list[tuple[int, list[str]]] = []
+    found = docs.sparkSession.createDataFrame([], MATCHES_SCHEMA)
     rows = benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator()
-    for row in rows:
-        words = list(map(plain_word, (row["text"] or "").split()))
-        if words:
-            block.append((row["item_id"], words))
-        if len(block) == block_items:
-            found, block = found.union(_find(chosen, block, rules, dimensions, common)), []
-    return found.union(_find(chosen, block, rules, dimensions, common)) if block else found
+    while block := list(itertools.islice(rows, block_items)):
+        lengths, words = plain_words(pa.array([row["text"] for row in block], pa.string()))
+        of_item = np.split(np.array(words.to_pylist(), object), np.cumsum(lengths)[:-1])
+        items = [(row["item_id"], item.tolist()) for row, item in zip(block, of_item) if any(item)]
+        if items:
+            found = found.union(_find(docs, items, rules, dimensions, common))
+    return found
 
 
 def _find(docs: DataFrame, items: list[tuple[int, list[str]]], rules: Rules, dimensions: int, common: float) -> DataFrame:
-    vocabulary = {word: i for i, word in enumerate(sorted({w for _, item in items for w in item}))}
-    texts = docs.select("text")
-    counts = _segment_counts(texts, vocabulary)
+    vocabulary = sorted({word for _, item in items for word in item})
+    id_of = {word: i for i, word in enumerate(vocabulary)}
+    encoded_items = [(item_id, [id_of[word] for word in item]) for item_id, item in items]
+    encoded = _encoded(docs, vocabulary)
+    texts = encoded.select("words")
+    counts = _segment_counts(texts, len(vocabulary))
     rarity = np.log((counts[-1] + 1) / (counts[:-1] + 1)) + 0.1
     used = counts[:-1] <= common * counts[-1]
-    for _, item in items:
-        ids = np.unique([vocabulary[w] for w in item])
+    for _, item in encoded_items:
+        ids = np.unique(item)
         used[ids[np.argsort(-rarity[ids], kind="stable")[:8]]] = True
-    space = _latent_space(texts, _Space(items, vocabulary, np.where(used, rarity, 0.0)), dimensions)
-    return _search(docs, space, rules)
+    space = _latent_space(texts, _Space(encoded_items, np.where(used, rarity, 0.0)), dimensions)
+    return _search(encoded, space, rules)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
