@@ -106,6 +106,38 @@ def test_benchmark_items_are_found_exact_and_paraphrased(spark, documents, odd_t
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(range(len(texts))) - {d for d, _ in planted}
 
 
+def test_items_are_found_among_repeated_words(spark, documents, prose):
+    items = [prose(24, 700 + i, vocabulary=3000) for i in range(40)] + ["name | size | colour | price"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    rare, texts, planted = items[39].split()[0], [prose(300, 800 + i, 3000) for i in range(60)], set()
+    for i, item in enumerate(items[:30]):
+        words = item.split()
+        if i % 3 == 2:  # two words replaced
+            words[5] = words[11] = "other"
+        around = " ".join(["|" if i % 2 else rare] * 60)
+        planted.add((len(texts), i))
+        texts.append(f"{around} {' '.join(words)} {around}")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_benchmark_passages(documents(texts), benchmark).collect()}
+    assert found == planted
+
+
+def test_unchanged_copies_are_found_whatever_surrounds_them(spark, documents, prose):
+    items = [prose(6, 700 + i, vocabulary=300) for i in range(200)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [f"{prose(70 + i, i, 300)} {item} {prose(70, 300 + i, 300)}" for i, item in enumerate(items)]
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_benchmark_passages(documents(texts), benchmark).collect()}
+    assert found >= {(i, i) for i in range(len(items))}
+
+
+def test_windows_count_each_word_once():
+    draw = np.random.default_rng(6)
+    values, words = draw.normal(size=(12, 4)), [set(draw.integers(0, 12, n).tolist()) for n in (5, 9, 0, 3, 12, 12, 1)]
+    ids, segment = (np.array(c) for c in zip(*[(w, s) for s, some in enumerate(words) for w in sorted(some)]))
+    windows = decontamination._window_sums(values, ids, segment)
+    for window, here, following in zip(windows, words, [*words[1:], set()], strict=True):
+        assert np.allclose(window, values[sorted(here | following)].sum(0))
+
+
 def test_decontamination_of_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.find_benchmark_passages(documents(["a b"]), none).count() == 0

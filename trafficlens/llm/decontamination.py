@@ -3,9 +3,11 @@
 Benchmark items and the windows of every text are TF-IDF vectors over the
 items' words. A randomised decomposition, summed over the whole corpus in one
 pass, gives a latent space in which each window is compared with each item by
-cosine. Close pairs are candidates only: the item's words must also appear in
-the same order (longest common subsequence), its closing words, which hold the
-answer, among them.
+cosine. A word counts once per window, so one that is repeated, such as a table's
+separator, does not hide the others. Unchanged copies are looked up by their
+rarest word as well, whatever surrounds them. Both give candidates only: the
+item's words must also appear in the same order (longest common subsequence),
+its closing words, which hold the answer, among them.
 
 Items are a stated query set. They are taken in blocks, so what tasks hold is
 bounded by a block's vocabulary, however many items or texts there are.
@@ -109,13 +111,17 @@ class _Texts:
         self.segment = np.repeat(self.first_segment[:-1], lengths) + position // _SEGMENT
 
     def stretches(self, weights: np.ndarray, overlap: int = 0) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """First segment, ids and segments (from 0) of the weighing words, for a bounded number of segments at a time."""
+        """First segment, ids and segments (from 0) of the weighing words, for a bounded number of segments at a time.
+
+        Each word comes once per segment; ids ascend within a segment.
+        """
         at = np.flatnonzero((self.ids >= 0) & (weights[self.ids] > 0))
         ids, segment = self.ids[at], self.segment[at]
         for first in range(0, int(self.first_segment[-1]), _STRETCH):
             low, high = np.searchsorted(segment, [first, first + _STRETCH + overlap])
             if low < high:
-                yield first, ids[low:high], segment[low:high] - first
+                once = np.unique((segment[low:high] - first) * len(weights) + ids[low:high])
+                yield first, once % len(weights), once // len(weights)
 
 
 def _segment_counts(texts: DataFrame, size: int) -> np.ndarray:
@@ -161,6 +167,19 @@ def _segment_sums(values: np.ndarray, ids: np.ndarray, segment: np.ndarray) -> n
     return out
 
 
+def _window_sums(values: np.ndarray, ids: np.ndarray, segment: np.ndarray) -> np.ndarray:
+    """Per window of two neighbouring segments the sum of its distinct words' rows of ``values``; words come once per segment."""
+    sums = _segment_sums(values, ids, segment)
+    windows = sums[:-1] + sums[1:]
+    word = segment * len(values) + ids
+    following = np.minimum(np.searchsorted(word, word + len(values)), len(word) - 1)
+    both = np.flatnonzero(word[following] == word + len(values))
+    if len(both):
+        groups, twice = _sums(values, ids[both], segment[both])
+        windows[groups] -= twice
+    return windows
+
+
 def _sketch(texts: DataFrame, space: _Space, probe: np.ndarray) -> tuple[np.ndarray, float]:
     """A'A times ``probe`` and the trace of A'A, for A the TF-IDF rows of all segments of the corpus.
 
@@ -213,7 +232,7 @@ def _latent_space(texts: DataFrame, space: _Space, dimensions: int, spare: int =
     _, pieces = space.pieces()
     rows = np.zeros((len(pieces), len(space.weights)), np.float32)
     for row, words in zip(rows, pieces):
-        np.add.at(row, words, space.weights[words])
+        row[words] = space.weights[words]
     rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
     product = product * (len(rows) / max(trace, 1e-9)) + rows.T @ (rows @ probe)
     shift = 1e-6 * np.linalg.norm(product) + 1e-12
@@ -240,6 +259,37 @@ def common_subsequence(words: list[Hashable], masks: dict[Hashable, int], length
     return row, row.bit_count()
 
 
+class _Copies:
+    """Finds unchanged copies of items, by the rarest word of each."""
+
+    def __init__(self, space: _Space):
+        self._items = [np.array(item) for _, item in space.items]
+        # Rarest words first, so that few places are left after the first comparisons.
+        self._order = [np.argsort(-space.weights[item], kind="stable") for item in self._items]
+        self._rarest = np.array([item[order[0]] for item, order in zip(self._items, self._order)])
+        self._is_rarest = np.zeros(len(space.weights), bool)
+        self._is_rarest[self._rarest] = True
+
+    def find(self, part: _Texts) -> Iterator[tuple[int, int, int]]:
+        """Text, position of a segment's first word, and item, for the first copy of each item that starts in that segment."""
+        places = np.flatnonzero((part.ids >= 0) & self._is_rarest[part.ids])
+        places = places[np.argsort(part.ids[places], kind="stable")]
+        low, high = (np.searchsorted(part.ids[places], self._rarest, side) for side in ("left", "right"))
+        for i in np.flatnonzero(low < high).tolist():
+            item, order = self._items[i], self._order[i]
+            start = places[low[i] : high[i]] - order[0]
+            start = start[(start >= 0) & (start + len(item) <= len(part.ids))]
+            for offset in order[1:]:
+                if not len(start):
+                    break
+                start = start[part.ids[start + offset] == item[offset]]
+            text = np.searchsorted(part.start, start, "right") - 1
+            inside = start + len(item) <= part.start[text + 1]
+            text, first = np.unique(text[inside], return_index=True)
+            begin = (start[inside][first] - part.start[text]) // _SEGMENT * _SEGMENT
+            yield from zip(text.tolist(), begin.tolist(), itertools.repeat(i))
+
+
 class _Check:
     """Whether a region of a text holds an item: its words in order, its closing words among them."""
 
@@ -271,15 +321,14 @@ class _Check:
 
 def _search(texts: DataFrame, space: _Space, rules: Rules) -> DataFrame:
     owner, pieces = space.pieces()
-    targets = np.stack([space.basis[words].sum(0) for words in pieces])
+    targets = np.stack([space.basis[np.unique(words)].sum(0) for words in pieces])
     targets /= np.maximum(np.linalg.norm(targets, axis=1, keepdims=True), 1e-9)
 
     def near_windows(part: _Texts) -> Iterator[tuple[int, int, int]]:
         """Text, position of its first word, and item of every window close to a piece of an item."""
         for first, ids, segment in part.stretches(space.weights, overlap=1):
-            sums = _segment_sums(space.basis, ids, segment)
             # The last segment of a stretch opens the next one.
-            windows = (sums[:-1] + sums[1:])[:_STRETCH]
+            windows = _window_sums(space.basis, ids, segment)[:_STRETCH]
             length = np.linalg.norm(windows, axis=1)
             filled = np.flatnonzero(length > 0)
             window, piece = np.nonzero(windows[filled] @ targets.T >= rules.cosine * length[filled, None])
@@ -290,11 +339,11 @@ def _search(texts: DataFrame, space: _Space, rules: Rules) -> DataFrame:
             yield from zip(text[inside].tolist(), begin[inside].tolist(), owner[piece[inside]].tolist())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        checks = [_Check(item, rules) for _, item in space.items]
+        checks, copies = [_Check(item, rules) for _, item in space.items], _Copies(space)
         for some in _slices(batches):
             part, doc_ids = _Texts(some.column(1)), some.column(0).to_pylist()
             best: dict[tuple[int, int], tuple[float, int, int]] = {}
-            for text, begin, i in near_windows(part):
+            for text, begin, i in itertools.chain(near_windows(part), copies.find(part)):
                 margin, start = len(space.items[i][1]), part.start[text]
                 first, last = max(0, begin - margin), int(min(part.start[text + 1] - start, begin + 2 * _SEGMENT + margin))
                 words = part.ids[start + first : start + last]
