@@ -98,6 +98,21 @@ def test_random_strings_are_found_and_identifiers_are_not(documents):
     assert [found[i] for i in (2, 3, 4)] == ["", "", ""] and "random" not in found[1]
 
 
+def test_short_keys_and_keys_of_letters_alone_are_found():
+    draw = random.Random(9)  # the keys are made up for the test
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    for alphabet, length in ((letters + "0123456789", 12), (letters + "0123456789", 16), (letters + "0123456789-_", 16), (letters, 32)):
+        keys = ["".join(draw.choices(alphabet, k=length)) for _ in range(300)]
+        found = sum(secrets.find_secrets(f"use {key} today", RULE) == [(4, 4 + length, "random")] for key in keys)
+        assert found >= 285, (alphabet, length)
+
+
+def test_ordinary_long_words_are_no_secrets():
+    text = """Internationalization Donaudampfschifffahrt getElementById HttpServletRequest PyUFunc_DD_D max_value_of_x_2
+    2015-07-22T09:00:28.019143Z 20150722T090028Z 20221008T140028Z 0x1db622a5518016 docs/api/v2/index org/pep-0376/ CONSTANT_NAME_2 README-2024-01"""
+    assert secrets.find_secrets(text, RULE) == []
+
+
 def test_redaction_masks_spans_and_keeps_rows(documents):
     texts = ['a token = "abcdef0123456789abcdef0123" b', "clean", None, ""]
     docs = documents(texts)

@@ -1,10 +1,11 @@
 """Finding credentials in texts: known forms, and random strings betrayed by how badly they tokenise.
 
 Words that people write are short sequences of frequent tokens; random strings
-break into fragments of one to three characters. A long string whose characters
-per token fall below a threshold is therefore reported as random, unless it has
-the form of a published digest or identifier, which look random but are no
-secrets.
+break into fragments of one to three characters. A string whose characters per
+token fall below a threshold is therefore reported as random, unless it has the
+form of a published digest or identifier, which look random but are no secrets.
+The threshold is lower for short strings and for letters alone, which names in
+program code resemble.
 """
 
 from __future__ import annotations
@@ -33,21 +34,32 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Strings that could be encoded keys: one run of the Base64 and URL-safe alphabets.
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
+_LONG = 20
+_DIGIT = re.compile(r"[0-9]")
+# A capital behind a small letter, which words and names at the start of a sentence lack.
+_MIXED_CASE = re.compile(r"[a-z][^A-Z]*[A-Z]")
+_SEPARATORS = re.compile(r"[+/_=-]+")
 # Published identifiers: hexadecimal digests (MD5 to SHA-512), UUIDs, and plain numbers with separators.
 _HARMLESS = re.compile(
     r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
     r"|[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}|[0-9/_=+-]+)",
     re.IGNORECASE,
 )
+# Hexadecimal numbers and times of day with their date.
+_NUMBER = re.compile(r"[+-]?0x[0-9a-f]+|[0-9-]{8,10}T[0-9-]+Z?", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
 class TokenEfficiency:
-    """When a string counts as random: at most so many characters per token over a rank file's vocabulary."""
+    """When a string counts as random: at most so many characters per token over a rank file's vocabulary.
+
+    ``most_if_wordlike`` holds for strings under 20 characters and for those without a digit.
+    """
 
     ranks_path: str
     most_chars_per_token: float = 2.2
+    most_if_wordlike: float = 1.8
 
 
 def known_secrets(text: str) -> list[Span]:
@@ -68,16 +80,21 @@ def _token_counter(ranks_path: str) -> Callable[[str], int]:
     return lambda text: len(encoding.encode_ordinary(text))
 
 
+def _is_random(word: str, rule: TokenEfficiency) -> bool:
+    digit = _DIGIT.search(word)
+    if not (digit or _MIXED_CASE.search(word)) or _HARMLESS.fullmatch(word):
+        return False
+    count = _token_counter(rule.ranks_path)
+    if digit and len(word) >= _LONG:
+        return len(word) <= rule.most_chars_per_token * count(word)
+    # Separators are tokens of their own and would make names of several short words look random.
+    bare = _SEPARATORS.sub("", word)
+    return not _NUMBER.fullmatch(word) and len(bare) <= rule.most_if_wordlike * count(bare)
+
+
 def random_strings(text: str, rule: TokenEfficiency) -> list[Span]:
-    """Long strings that mix digits with letters, tokenise badly and are no digest or identifier."""
-    spans = []
-    for found in _CANDIDATE.finditer(text):
-        word = found[0]
-        if word.isalpha() or not any(c.isdigit() for c in word) or _HARMLESS.fullmatch(word):
-            continue
-        if len(word) <= rule.most_chars_per_token * _token_counter(rule.ranks_path)(word):
-            spans.append((found.start(), found.end(), "random"))
-    return spans
+    """Strings of 12 characters or more that hold digits or mix cases, tokenise badly and are no digest or identifier."""
+    return [(m.start(), m.end(), "random") for m in _CANDIDATE.finditer(text) if _is_random(m[0], rule)]
 
 
 def find_secrets(text: str, rule: TokenEfficiency) -> list[Span]:
