@@ -76,6 +76,17 @@ def test_context_reveals_identifiers_of_unknown_form(documents):
     assert pii.find_identifiers(documents(["x"]).limit(0)).count() == 0
 
 
+def test_discovery_follows_chains_of_patterns_to_their_end(spark):
+    # Each pattern of a level encloses all strings of that level and one of the next.
+    levels, size = 7, 8
+    rows = [
+        (f"{n}-{i}", 0 if n == 0 else None, f"pattern {level} {p}")
+        for level in range(levels) for p in range(size) for n, i in [*((level, i) for i in range(size)), (level + 1, p)]
+    ]
+    found = pii.discover(spark.createDataFrame(rows, "instance string, kind int, pattern string")).collect()
+    assert sorted((r.instance, r.kind) for r in found) == [(f"{n}-{i}", 0) for n in range(1, levels + 1) for i in range(size)]
+
+
 def test_known_secrets_equal_plain_patterns(documents, odd_texts, data_dir, spark):
     pieces = ['token = "', "API_key:", "passwd=", "AKIA", "ABCDEFGH12345678", "0123456789abcdef01234567", "ſecret=abcdefg"]
     real = [r.text for r in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").collect()]

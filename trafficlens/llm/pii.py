@@ -5,8 +5,9 @@ patterns ("call _ after", "mail: _"). Patterns and the identifier-like strings
 they enclose form a graph, stored as a table of distinct edges. In every round
 a pattern is trusted by the share of its instances already known to be of one
 kind, and instances that trusted patterns enclose become known in turn, so they
-support further patterns in the next round. Only strings with a digit or an @
-are considered, which keeps the graph far smaller than the text.
+support further patterns in the next round, until a round finds nothing new.
+Only strings with a digit or an @ are considered, which keeps the graph far
+smaller than the text.
 """
 
 from __future__ import annotations
@@ -138,30 +139,30 @@ def _trusted_patterns(edges: DataFrame, support: int, trust: float) -> DataFrame
     )
 
 
-def discover(seen: DataFrame, rounds: int = 3, support: int = 3, trust: float = 0.8) -> DataFrame:
+def discover(seen: DataFrame, support: int = 3, trust: float = 0.8) -> DataFrame:
     """Strings (instance, kind) that trusted patterns reveal, from rows of (instance, kind or null, pattern).
 
     Equal strings count once per pattern, so copied texts add no support. A string
     in patterns of several kinds takes the kind of the most trusted one.
     """
     edges = seen.groupBy("pattern", "instance").agg(F.max("kind").alias("kind")).checkpoint()
-    found = None
-    for _ in range(rounds):
+    marked, found = edges, None
+    while True:
         new = (
-            edges.where("kind IS NULL")
-            .join(_trusted_patterns(edges, support, trust), "pattern")
+            marked.where("kind IS NULL")
+            .join(_trusted_patterns(marked, support, trust), "pattern")
             .groupBy("instance")
             .agg(F.max_by("found", F.struct("trust", "found")).alias("found"))
             .checkpoint()
         )
-        found = new if found is None else found.union(new)
+        # Every other round marks at least one more string, so this ends.
         if new.isEmpty():
-            break
-        edges = edges.join(new, "instance", "left").select("pattern", "instance", F.coalesce("kind", "found").alias("kind")).checkpoint()
-    return found.withColumnRenamed("found", "kind")
+            return (new if found is None else found).withColumnRenamed("found", "kind")
+        found = new if found is None else found.union(new).checkpoint()
+        marked = edges.join(found, "instance", "left").select("pattern", "instance", F.coalesce("kind", "found").alias("kind"))
 
 
-def find_identifiers(docs: DataFrame, rounds: int = 3, support: int = 3, trust: float = 0.8) -> DataFrame:
+def find_identifiers(docs: DataFrame, support: int = 3, trust: float = 0.8) -> DataFrame:
     """One row per document: doc_id, identifiers of known form by kind, their digest, and all spans found.
 
     ``spans`` lists ``kind:start:end`` of known and discovered identifiers by
@@ -175,7 +176,7 @@ def find_identifiers(docs: DataFrame, rounds: int = 3, support: int = 3, trust:
     scanned = spark.read.parquet(path)
 
     each = scanned.select("row", F.explode("seen").alias("s")).select("row", "s.*")
-    found = discover(each.select("instance", "kind", F.explode("patterns").alias("pattern")), rounds, support, trust)
+    found = discover(each.select("instance", "kind", F.explode("patterns").alias("pattern")), support, trust)
     extra = (
         each.where("kind IS NULL").select("row", "start", "end", "instance").join(found, "instance")
         .groupBy("row").agg(F.collect_list(F.struct("start", "kind", "end")).alias("extra"))
