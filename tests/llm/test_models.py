@@ -45,6 +45,29 @@ def test_quality_filter_keeps_columns_and_works_without_python(documents, prose)
     assert quality.keep_good_quality(docs.limit(0)).count() == 0
 
 
+def test_verdicts_change_gradually_as_a_group_grows(spark, prose):
+    def long_words(seed):
+        return " ".join(w + w for w in prose(100, seed).split())
+
+    others = [(1000 + i, long_words(i), "en", "b") for i in range(40)]
+    distance = {}
+    for size in (49, 50):
+        group = [(i, prose(100, 100 + i), "en", "a") for i in range(1, size)]
+        docs = spark.createDataFrame([(0, long_words(99), "en", "a"), *group, *others], "doc_id long, text string, lang string, source string")
+        rows = {r.doc_id: r for r in quality.judge_quality(docs).collect()}
+        assert len(rows) == size + 40 and not rows[0].kept and all(rows[i].kept for i in range(1, size))
+        distance[size] = rows[0].distance
+    assert abs(distance[50] / distance[49] - 1) < 0.3
+
+
+def test_small_groups_are_compared_with_their_language(spark, prose):
+    texts = [(i, prose(100, i), "en", "a") for i in range(100)] + [(200 + i, " ".join(w * 3 for w in prose(100, i).split()), "de", f"s{i}") for i in range(60)]
+    alone = [(300, prose(100, 300), "en", "new"), (301, " ".join(w * 3 for w in prose(100, 301).split()), "en", "newer")]
+    docs = spark.createDataFrame(texts + alone, "doc_id long, text string, lang string, source string")
+    rows = {r.doc_id: r.kept for r in quality.judge_quality(docs).collect()}
+    assert len(rows) == 162 and rows[300] and not rows[301] and all(rows[200 + i] for i in range(60))
+
+
 def test_fit_equals_plain_covariance_of_the_core(spark):
     draw = np.random.default_rng(4)
     rows = draw.normal(size=(4000, 5)) * 3 + 7

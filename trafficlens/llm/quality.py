@@ -6,7 +6,9 @@ reject texts that are too short or repeat themselves. Of the rest, each
 covariance of the tightest part of the group, found by repeatedly refitting on
 the rows nearest to the last fit. Texts far from their group's centre in
 Mahalanobis distance are rejected. The estimate ignores up to a quarter of bad
-rows, which plain means and covariances would absorb.
+rows, which plain means and covariances would absorb. A few texts say little
+about their group, so small groups borrow from the estimate of their language,
+the less the larger they are.
 """
 
 from __future__ import annotations
@@ -175,6 +177,40 @@ def fit_groups(rows: DataFrame, steps: int = 4, core: float = 0.75) -> DataFrame
     return fits
 
 
+def _fit_shares(sizes: DataFrame, enough: int) -> DataFrame:
+    """Rows (own_group, fit_group, share): what its own fit, its language's and that of all texts count for each group.
+
+    The share of a group's own fit grows with its texts and is whole from
+    ``enough`` on. The rest goes to its language in the same way, then to all texts.
+    """
+    languages = sizes.groupBy("own_lang").agg(F.sum("count").alias("in_lang"))
+    own, lang = (F.least(F.col(n) / enough, F.lit(1.0)) for n in ("count", "in_lang"))
+    parts = [("own_group", own), ("own_lang", (1 - own) * lang), (F.lit("all texts"), (1 - own) * (1 - lang))]
+    shares = F.array(*[F.struct((F.col(g) if isinstance(g, str) else g).alias("fit_group"), share.alias("share")) for g, share in parts])
+    return sizes.join(languages, "own_lang").select("own_group", F.inline(shares))
+
+
+def _blended(fits: DataFrame, shares: DataFrame) -> DataFrame:
+    """Factored fit of each own_group (as fit_group) between its fits, by their shares.
+
+    Centres and slopes between features are averaged, spreads by their logarithms:
+    a plain average of covariances would let a small share of a wide fit prevail.
+    """
+    p = range(len(FEATURES))
+    pairs = [(i, j) for i in p for j in range(i)]
+
+    def average(value: Column) -> Column:
+        return F.sum(F.col("share") * value)
+
+    mixed = shares.where("share > 0").join(fits, "fit_group").groupBy(F.col("own_group").alias("fit_group")).agg(
+        *[average(F.col(f"m{i}")).alias(f"m{i}") for i in p],
+        *[F.exp(average(F.log(f"l{i}{i}"))).alias(f"l{i}{i}") for i in p],
+        *[average(F.col(f"l{i}{j}") * F.col(f"r{j}")).alias(f"s{i}{j}") for i, j in pairs],
+    )
+    slopes = {f"l{i}{j}": F.col(f"s{i}{j}") * F.col(f"l{j}{j}") for i, j in pairs}
+    return mixed.withColumns(slopes | {f"r{i}": 1 / F.col(f"l{i}{i}") for i in p}).drop(*[f"s{i}{j}" for i, j in pairs])
+
+
 def judge_quality(
     docs: DataFrame, least_words: int = 50, most_repeated: float = 0.5, farthest: float = 35.0, smallest_group: int = 50
 ) -> DataFrame:
@@ -183,21 +219,27 @@ def judge_quality(
     ``base_failed``: fewer than ``least_words`` words, or more than
     ``most_repeated`` of them in repeated three-word windows. Other texts are
     kept unless their squared distance from the centre of their (lang, source)
-    group exceeds ``farthest``. Groups of under ``smallest_group`` such texts are
-    judged together. Null lang and source are values of their own; null and
-    empty texts have no words and fail; other columns are ignored.
+    group exceeds ``farthest``. Groups of under ``smallest_group`` such texts
+    borrow from the estimate of their language, and small languages from that of
+    all texts, in proportion to what they lack. Null lang and source are values
+    of their own; null and empty texts have no words and fail; other columns are
+    ignored.
     """
     spark = docs.sparkSession
     path = new_output_dir(spark, "text-statistics")
-    named = docs.select(F.col("doc_id").cast("long"), "text", F.to_json(F.struct(*GROUP)).alias("own_group"))
+    own_lang = F.concat(F.lit("language "), F.to_json(F.struct("lang")))
+    named = docs.select(F.col("doc_id").cast("long"), "text", F.to_json(F.struct(*GROUP)).alias("own_group"), own_lang.alias("own_lang"))
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     text_statistics(named).drop("text").withColumn("base_failed", failed).write.parquet(path)
     measured = spark.read.parquet(path)
 
     passed = measured.where("NOT base_failed").withColumns(_features())
-    large = passed.groupBy("own_group").count().where(F.col("count") >= smallest_group).select("own_group", F.col("own_group").alias("fit_group"))
-    rows = passed.join(large, "own_group", "left").withColumn("fit_group", F.coalesce("fit_group", F.lit("small groups")))
-    judged = _squared_distance(rows, fit_groups(rows))
+    shares = _fit_shares(passed.groupBy("own_group", "own_lang").count(), smallest_group).checkpoint()
+    # A fit that any group borrows from covers all texts of its language, or all texts.
+    needed = shares.where("share > 0").select("fit_group").distinct()
+    members = shares.select("own_group", "fit_group").join(needed, "fit_group", "left_semi").checkpoint()
+    fits = fit_groups(passed.join(members, "own_group"))
+    judged = _squared_distance(passed.withColumn("fit_group", F.col("own_group")), _blended(fits, shares).checkpoint())
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     return judged.select(*columns, "distance", (F.col("distance") <= farthest).alias("kept")).unionByName(
         measured.where("base_failed").select(*columns, F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept"))
