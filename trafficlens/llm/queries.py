@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.config import new_output_dir
-from trafficlens.llm import archive, decontamination, near_duplicates, packing, pii, quality, repeated_passages, secrets, token_files, toxicity
+from trafficlens.llm import archive, byte_pairs, decontamination, near_duplicates, packing, pii, quality, repeated_passages, secrets, token_files, toxicity
 from trafficlens.llm.tokens import vocabulary_path
 from trafficlens.llm.workers import share_code
 
@@ -83,3 +83,15 @@ def unrepeated_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's words, without passages of 35 words or more that occur elsewhere too."""
     kept = repeated_passages.remove_repeated_passages(_table(spark, sf_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode every document with a byte-level vocabulary and decode it again; digests of the ids and of the text."""
+    path = vocabulary_path(name="byte_bpe_50k.json")
+    encoded = byte_pairs.encode_texts(_table(spark, sf_dir, "documents"), path)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decoded(path)("ids"), 256).alias("decoded_sha256"),
+    )
