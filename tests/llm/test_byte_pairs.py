@@ -6,12 +6,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from trafficlens.llm.byte_pairs import BytePairs, decoded, encode_texts
+from trafficlens.llm.byte_pairs import BytePairs, Decoder, decoded, encode_texts
 from trafficlens.llm.tokens import vocabulary_path
 
 PATH = vocabulary_path(name="byte_bpe_50k.json")
 LIBRARY = Tokenizer.from_file(PATH)
 OURS = BytePairs(PATH, words=100)
+DECODER = Decoder(PATH)
 
 
 def library_ids(text):
@@ -27,7 +28,7 @@ def test_ids_equal_the_librarys(text):
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(0, 50256), max_size=30))
 def test_any_ids_decode_like_the_librarys(ids):
-    assert OURS.decode(ids) == LIBRARY.decode(ids, skip_special_tokens=False)
+    assert DECODER.decode(ids) == LIBRARY.decode(ids, skip_special_tokens=False)
 
 
 def test_long_runs_and_words_without_spaces():

@@ -11,9 +11,9 @@ from __future__ import annotations
 import functools
 import json
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
@@ -30,7 +30,7 @@ UNASSIGNED = regex.compile(r"\p{Cn}")
 # A word always starts at a space behind another character, so long texts may be cut there.
 WORD_END = regex.compile(r"\S(?= )")
 
-STRETCH = 1_000_000
+STRETCH = 250_000
 _NO_RANK = np.iinfo(np.int64).max
 
 
@@ -41,20 +41,39 @@ def byte_characters() -> list[str]:
     return [chr(b if b in visible else next(others)) for b in range(256)]
 
 
+def _stored(path: str) -> dict[str, Any]:
+    with open(path, encoding="utf-8") as source:
+        return json.load(source)
+
+
+class Decoder:
+    """The bytes of every token, added ones included."""
+
+    def __init__(self, path: str):
+        stored = _stored(path)
+        to_byte = {c: b for b, c in enumerate(byte_characters())}
+        self._bytes = {i: bytes(to_byte[c] for c in token) for token, i in stored["model"]["vocab"].items() if all(c in to_byte for c in token)}
+        self._bytes |= {token["id"]: token["content"].encode() for token in stored["added_tokens"]}
+
+    def decode(self, ids: list[int]) -> str:
+        """The text of a sequence of ids. Unknown ids give nothing, bytes that are no UTF-8 give U+FFFD."""
+        return b"".join([self._bytes.get(i, b"") for i in ids]).decode("utf-8", "replace")
+
+
 class BytePairs:
     """One vocabulary with its merges. The memory of words is emptied when full, which changes no result."""
 
-    def __init__(self, path: str, words: int = 400_000):
-        from tokenizers import Tokenizer
+    def __init__(self, path: str, words: int = 200_000):
+        from tokenizers import pre_tokenizers
 
-        with open(path, encoding="utf-8") as source:
-            stored = json.load(source)
+        stored = _stored(path)
         model, added = stored["model"], stored["added_tokens"]
-        if model["type"] != "BPE" or (stored["pre_tokenizer"] or {}).get("type") != "ByteLevel" or stored["normalizer"]:
+        before = stored["pre_tokenizer"] or {}
+        if model["type"] != "BPE" or before.get("type") != "ByteLevel" or before["add_prefix_space"] or stored["normalizer"]:
             raise ValueError(f"not a plain byte-level BPE vocabulary: {path}")
         if any(token["single_word"] or token["lstrip"] or token["rstrip"] for token in added):
             raise ValueError(f"added tokens that depend on their surroundings are not supported: {path}")
-        self._splitter = Tokenizer.from_file(path).pre_tokenizer
+        self._splitter = pre_tokenizers.ByteLevel(add_prefix_space=False)
         ids: dict[str, int] = model["vocab"]
         characters = byte_characters()
         self._of_byte = np.array([ids[c] for c in characters], np.int64)
@@ -67,9 +86,6 @@ class BytePairs:
         self._keys = keys[self._ranks]
         self._merged = whole
 
-        to_byte = {c: b for b, c in enumerate(characters)}
-        self._bytes = {i: bytes(to_byte[c] for c in token) for token, i in ids.items() if all(c in to_byte for c in token)}
-        self._bytes |= {token["id"]: token["content"].encode() for token in added}
         self._added = {token["content"]: np.array([token["id"]], ID_TYPE).tobytes() for token in added}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if added else None
@@ -162,10 +178,6 @@ class BytePairs:
         flush()
         return [np.frombuffer(b"".join(parts), ID_TYPE) for parts in found]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of a sequence of ids. Unknown ids give nothing, bytes that are no UTF-8 give U+FFFD."""
-        return b"".join([self._bytes.get(i, b"") for i in ids]).decode("utf-8", "replace")
-
 
 def _stretches(text: str) -> Iterator[str]:
     start = 0
@@ -176,10 +188,16 @@ def _stretches(text: str) -> Iterator[str]:
 
 
 @functools.lru_cache(maxsize=1)
-def _vocabulary(path: str) -> BytePairs:
+def _encoder(path: str) -> BytePairs:
+    """One per worker process, kept between tasks."""
     return BytePairs(path)
 
 
+@functools.lru_cache(maxsize=1)
+def _decoder(path: str) -> Decoder:
+    return Decoder(path)
+
+
 def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``ids`` (array<int>) of every row's whole text.
 
@@ -189,9 +207,9 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(tokenizer_path)
+        encoder = _encoder(tokenizer_path)
         for batch in batches:
-            ids = vocabulary.encode(batch.column(1).to_pylist())
+            ids = encoder.encode(batch.column(1).to_pylist())
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             flat = np.concatenate([*ids, np.zeros(0, ID_TYPE)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, flat)], names=["doc_id", "ids"])
@@ -203,9 +221,9 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -
 def decoded(tokenizer_path: str) -> Callable[[Column | str], Column]:
     """A column function from arrays of ids to their text; null arrays give null."""
 
-    @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
-        vocabulary = _vocabulary(tokenizer_path)
-        return pd.Series([None if i is None else vocabulary.decode(i.tolist()) for i in ids], dtype=object)
+    @F.arrow_udf("string")
+    def decode(ids: pa.Array) -> pa.Array:
+        decoder = _decoder(tokenizer_path)
+        return pa.array([None if i is None else decoder.decode(i) for i in ids.to_pylist()], pa.string())
 
     return decode

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.config import new_output_dir
-from trafficlens.llm import archive, byte_pairs, decontamination, near_duplicates, packing, pii, quality, repeated_passages, secrets, token_files, toxicity
+from trafficlens.llm import archive, byte_pairs, decontamination, hard_negatives, merkle, near_duplicates, packing, pii, quality, repeated_passages, secrets, token_files, toxicity
 from trafficlens.llm.tokens import vocabulary_path
 from trafficlens.llm.workers import share_code
 
@@ -95,3 +95,27 @@ def byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(byte_pairs.decoded(path)("ids"), 256).alias("decoded_sha256"),
     )
+
+
+def tampered_rows_found(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Build the corpus's hash trees by language, then check a copy in which some rows' lengths were changed."""
+    docs, path = _table(spark, sf_dir, "documents"), new_output_dir(spark, "manifest")
+    fields = ["source", "lang", "n_chars", "text"]
+    key = F.col("doc_id").alias("key")
+    merkle.write_manifest(docs.select(F.col("lang").alias("tree"), key, merkle.leaf_hash(["doc_id", *fields]).alias("digest")), path)
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    copy = docs.withColumn("n_chars", F.when(changed, F.col("n_chars") + 1).otherwise(F.col("n_chars")))
+    checked = merkle.verify(copy.select(key, merkle.leaf_hash(["doc_id", *fields]).alias("digest")), merkle.read_proofs(spark, path))
+    return checked.select(
+        F.col("key").cast("long").alias("doc_id"), "leaf", "subroot", "root", merkle.proof_hash("steps").alias("proof_sha256"), "folded_root", "verified"
+    )
+
+
+def hard_negatives_of_anchors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, among all vectors. A seventh of the labels is off by one, like noisy ones."""
+    off = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
+    rows = _table(spark, sf_dir, "embeddings").where(finite).select(
+        "vec_id", off.alias("label"), F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("vector")
+    )
+    return hard_negatives.mine_hard_negatives(rows, F.col("vec_id") % 100 == 0)
