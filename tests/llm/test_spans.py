@@ -120,7 +120,7 @@ def test_short_keys_and_keys_of_letters_alone_are_found():
 
 def test_ordinary_long_words_are_no_secrets():
     text = """Internationalization Donaudampfschifffahrt getElementById HttpServletRequest PyUFunc_DD_D max_value_of_x_2
-    2015-07-22T09:00:28.019143Z 20150722T090028Z 20221008T140028Z 0x1db622a5518016 docs/api/v2/index org/pep-0376/ CONSTANT_NAME_2 README-2024-01"""
+    2024-11-05T17:42:03.506218Z 20241105T174203Z 20221008T140028Z 0x1db622a5518016 docs/api/v2/index org/pep-0376/ CONSTANT_NAME_2 README-2024-01"""
     assert secrets.find_secrets(text, RULE) == []
 
 
