@@ -1,6 +1,6 @@
 import random
 
-from conftest import requests_frame
+from frames import requests_frame
 
 from trafficlens.operators.buckets import minute_buckets, minute_metrics
 from trafficlens.operators.features import last_bucket_features, load_features, next_minute_load

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import requests_frame
+from frames import requests_frame
 from trafficlens.operators.buckets import minute_metrics
 from trafficlens.operators.requests import parse_access_log
 from trafficlens.operators.reports import client_port_churn

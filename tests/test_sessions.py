@@ -1,6 +1,6 @@
 import random
 
-from conftest import requests_frame
+from frames import requests_frame
 
 from trafficlens.operators import reports as R
 from trafficlens.operators.sessions import sessionize, sessions
