@@ -133,3 +133,21 @@ def parsed_columns(line: Column) -> list[Column]:
         F.substring_index(request, " ", 1).alias("method"),
         F.substring_index(request, " ", -2).alias("url"),
     ]
+
+
+def epoch_microseconds(line: Column) -> Column:
+    """UTC epoch microseconds of the leading time token; further digits are dropped."""
+    fraction = F.regexp_extract(line, r"^[^ .]{19}\.([0-9]{1,6})", 1)
+    return epoch_seconds(line) * 1_000_000 + F.rpad(fraction, 6, "0").cast("long")
+
+
+def response_seconds(line: Column) -> Column:
+    """Sum of the three processing times; null where one is no plain number (balancers write -1 without an answer)."""
+    times = [_token(line, i) for i in (4, 5, 6)]
+    plain = [F.when(t.rlike(r"^[0-9]+(\.[0-9]+)?$"), t.cast("double")) for t in times]
+    return plain[0] + plain[1] + plain[2]
+
+
+def page_of(url: Column) -> Column:
+    """The page behind a logged URL: without the HTTP version and the query string."""
+    return F.substring_index(F.substring_index(url, " ", 1), "?", 1)

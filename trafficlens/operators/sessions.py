@@ -114,3 +114,34 @@ def sessions_from_sessionized(sessionized: DataFrame, keys: Sequence[str] = SESS
 def sessions(requests: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """The sessions table: client_ip, backend, client_port, start_ts, session_length, url_hits."""
     return sessions_from_sessionized(sessionize(requests, SESSION_KEY, gap))
+
+
+def session_bounds(requests: DataFrame, gap: int = SESSION_GAP) -> tuple[DataFrame, DataFrame]:
+    """What is needed to merge these requests into other ones later.
+
+    The bounds of their sessions (keys, ``start_ts, end_ts, client_port``) and
+    the distinct URLs of each (keys, ``ts`` of the session's start, ``url_key``,
+    ``day``). A URL's key is a digest of 128 bits.
+    """
+    placed = sessionize(requests, SESSION_KEY, gap)
+    bounds = placed.groupBy(*SESSION_KEY, F.col("session_start").alias("start_ts")).agg(
+        F.max("ts").alias("end_ts"), F.min(F.when(F.col("ts") == F.col("session_start"), F.col("client_port"))).alias("client_port")
+    )
+    visits = placed.select(*SESSION_KEY, F.col("session_start").alias("ts"), F.md5("url").alias("url_key")).distinct()
+    return bounds, visits.withColumn("day", F.floor(F.col("ts") / DAY))
+
+
+def sessions_of_bounds(bounds: DataFrame, visits: DataFrame) -> DataFrame:
+    """Rows of the sessions table, with ``end_ts``, for given bounds and the visits around them.
+
+    Both meet day by day, so a client that never pauses is spread over its days,
+    and only the days between the bounds are read.
+    """
+    days = F.sequence(F.floor(F.col("start_ts") / DAY), F.floor(F.col("end_ts") / DAY))
+    wanted = bounds.withColumn("day", F.explode(days))
+    first, last = wanted.agg(F.min("day"), F.max("day")).first()
+    visits = visits.where(F.lit(False) if first is None else F.col("day").between(first, last))
+    found = wanted.join(visits, [*SESSION_KEY, "day"]).where(F.col("ts").between(F.col("start_ts"), F.col("end_ts")))
+    return found.groupBy(*SESSION_KEY, "client_port", "start_ts", "end_ts").agg(F.count_distinct("url_key").alias("url_hits")).select(
+        *SESSION_KEY, "client_port", "start_ts", F.greatest(F.col("end_ts") - F.col("start_ts"), F.lit(1)).alias("session_length"), "url_hits", "end_ts"
+    )

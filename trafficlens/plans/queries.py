@@ -12,16 +12,19 @@ from pyspark.sql import functions as F
 
 from trafficlens.config import new_output_dir
 from trafficlens.operators import buckets as B
+from trafficlens.operators import evaluation as E
 from trafficlens.operators import features as FE
 from trafficlens.operators import geo as G
 from trafficlens.operators import models as M
 from trafficlens.operators import nearest as N
+from trafficlens.operators import pages as PG
 from trafficlens.operators import predict as P
 from trafficlens.operators import reports as R
 from trafficlens.operators import requests as Q
 from trafficlens.operators.sessions import sessions as sessions_of
 from trafficlens.functions import ipv4 as IP
 from trafficlens.plans import jobs as J
+from trafficlens.plans import session_store as SS
 from trafficlens.plans import tables as T
 from trafficlens.plans import views as V
 from trafficlens.sources.logs import log_lines as _log_lines
@@ -130,6 +133,15 @@ def session_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return J.session_report(spark, T.table_path(base_dir, "lb_log_lines"), out).summary
 
 
+def merge_landed_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the log into a stored sessions table, one landing date after the other, and list what each merge changed."""
+    store = new_output_dir(spark, "session-store")
+    landed = T.landed_lines(spark, base_dir)
+    for date in SS.landing_dates(landed):
+        SS.merge_landed(landed, date, store)
+    return SS.read_merges(spark, store)
+
+
 def client_session_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     requests = T.requests(spark, base_dir, T.SESSION_COLUMNS)
     return R.client_session_summary(requests, sessions_of(requests))
@@ -174,6 +186,16 @@ def hourly_backend_errors(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.hourly_backend_errors(T.landed_lines(spark, base_dir))
 
 
+def page_response_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Slow pages: median and upper percentiles of each page's response time, and the time spent on it."""
+    return PG.page_response_times(T.stored(PG.response_time_counts(T.landed_lines(spark, base_dir)), "response-times"))
+
+
+def page_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paths through the site: which page visitors open after which, where visits begin and where they end."""
+    return PG.page_transitions(T.stored(PG.page_views(T.landed_lines(spark, base_dir)), "page-views"))
+
+
 # --- geo and prediction -----------------------------------------------------------------------
 
 
@@ -238,6 +260,11 @@ def predict_ip_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.predict_ip_sessions(T.probes(spark, base_dir), built, T.ranges(spark, base_dir))
 
 
+def evaluate_ip_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error of per-IP prediction for unknown addresses: each profiled client predicted from all others."""
+    return E.evaluate_ip_prediction(build_ip_profiles(spark, base_dir))
+
+
 def country_hourly_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.country_hourly_traffic(T.requests(spark, base_dir, ("ts", "client_ip")), T.ranges(spark, base_dir))
 
@@ -348,3 +375,8 @@ def load_window_selection(spark: SparkSession, base_dir: str) -> DataFrame:
 def train_load_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_output_dir(spark, "load-forecast")
     return J.train_load_forecast(spark, T.table_path(base_dir, "lb_log_lines"), out)
+
+
+def backtest_load_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error of the load forecast on minutes that its fit has not seen, stretch by stretch."""
+    return E.backtest_load_forecast(store_training_set(spark, base_dir))

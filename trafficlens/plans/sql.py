@@ -619,3 +619,81 @@ SELECT elb, backend, hour_start, count(*) AS requests,
     count(*) FILTER (unanswered) AS unanswered, count(*) FILTER (failed AND NOT unanswered) AS server_errors
 FROM judged GROUP BY elb, backend, hour_start
 HAVING count(*) > 0"""
+
+# --- pages and evaluation ----------------------------------------------------------------------
+
+_PAGE = "split_part(split_part({url}, ' ', 1), '?', 1)"
+
+PAGE_RESPONSE_TIMES_SQL = (
+    "WITH"
+    + _REQUESTS.replace("SELECT\n        CAST(epoch", "SELECT line,\n        CAST(epoch", 1)
+    + f""",
+timed AS (
+    SELECT {_PAGE.format(url='url')} AS page, string_split(line, ' ')[5:7] AS times FROM requests
+),
+plain AS (
+    SELECT page, CAST(times[1] AS DOUBLE) + CAST(times[2] AS DOUBLE) + CAST(times[3] AS DOUBLE) AS seconds
+    FROM timed WHERE regexp_full_match(array_to_string(times, ' '), '[0-9]+(\\.[0-9]+)?( [0-9]+(\\.[0-9]+)?){{2}}')
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY page ORDER BY seconds) AS place, count(*) OVER (PARTITION BY page) AS n FROM plain
+)
+SELECT page, count(*) AS requests, sum(seconds) AS total_seconds,
+    min(seconds) FILTER (100 * place >= 50 * n) AS p50,
+    min(seconds) FILTER (100 * place >= 95 * n) AS p95,
+    min(seconds) FILTER (100 * place >= 99 * n) AS p99
+FROM ranked GROUP BY page"""
+)
+
+PAGE_TRANSITIONS_SQL = (
+    "WITH"
+    + _REQUESTS.replace("SELECT\n        CAST(epoch", "SELECT line,\n        CAST(epoch", 1)
+    + f""",
+views AS (
+    SELECT client_ip, ts, {_PAGE.format(url='url')} AS page,
+        rpad(substr(regexp_extract(split_part(line, ' ', 1), '\\.([0-9]+)', 1), 1, 6), 6, '0') AS fraction
+    FROM requests
+),
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY client_ip ORDER BY ts, fraction, page) AS place FROM views
+),
+paired AS (
+    SELECT coalesce(b.ts - a.ts < 1800, false) AS follows, a.page AS before, b.page AS after, a.place IS NOT NULL AS was, b.place IS NOT NULL AS is_
+    FROM placed a FULL JOIN placed b ON a.client_ip = b.client_ip AND b.place = a.place + 1
+),
+pairs AS (
+    SELECT before AS from_page, after AS to_page FROM paired WHERE follows
+    UNION ALL SELECT before, NULL FROM paired WHERE NOT follows AND was
+    UNION ALL SELECT NULL, after FROM paired WHERE NOT follows AND is_
+)
+SELECT from_page, to_page, count(*) AS transitions FROM pairs GROUP BY ALL"""
+)
+
+EVALUATE_IP_PREDICTION_SQL = (
+    "WITH"
+    + _PROFILES
+    + f""",
+p AS (SELECT *, {ip_num_sql('client_ip')} AS num FROM profiles),
+near AS (
+    SELECT a.client_ip, b.avg_length, b.hits
+    FROM p a JOIN p b ON a.city = b.city AND a.client_ip <> b.client_ip AND a.city <> 'NONE'
+    QUALIFY row_number() OVER (PARTITION BY a.client_ip ORDER BY abs(a.num - b.num), b.num, b.client_ip) = 1
+),
+land AS (
+    SELECT a.client_ip, avg(b.avg_length) AS avg_length, avg(b.hits) AS hits
+    FROM p a JOIN p b ON a.country = b.country AND a.client_ip <> b.client_ip GROUP BY a.client_ip
+),
+world AS (
+    SELECT a.client_ip, avg(b.avg_length) AS avg_length, avg(b.hits) AS hits
+    FROM p a JOIN p b ON a.client_ip <> b.client_ip GROUP BY a.client_ip
+),
+predicted AS (
+    SELECT CASE WHEN n.client_ip IS NOT NULL THEN 'city' WHEN l.client_ip IS NOT NULL THEN 'country' ELSE 'global' END AS tier,
+        p.avg_length, p.hits, coalesce(n.avg_length, l.avg_length, w.avg_length) AS length_, coalesce(n.hits, l.hits, w.hits) AS hits_,
+        w.avg_length AS world_length, w.hits AS world_hits
+    FROM p JOIN world w USING (client_ip) LEFT JOIN near n USING (client_ip) LEFT JOIN land l USING (client_ip)
+)
+SELECT tier, count(*) AS clients, avg((length_ - avg_length) ** 2) AS mse_length, avg((hits_ - hits) ** 2) AS mse_hits,
+    avg((world_length - avg_length) ** 2) AS global_mse_length, avg((world_hits - hits) ** 2) AS global_mse_hits
+FROM predicted GROUP BY tier"""
+)

@@ -40,6 +40,13 @@ def parsed_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_access_log(landed_lines(spark, base_dir))
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back, for results that are used several times."""
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def store_requests(landed: DataFrame, columns: Sequence[str] = REQUEST_COLUMNS) -> DataFrame:
     """Parsed requests, written once to the shared folder with only the named columns and read back.
 

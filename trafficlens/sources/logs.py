@@ -8,10 +8,12 @@ appears twice, identical in every column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trafficlens.config import new_output_dir
+
 LOG_LINES_SCHEMA = T.StructType(
     [
         T.StructField("source_file", T.StringType()),
@@ -41,15 +43,38 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOG_LINES_SCHEMA).parquet(path)
 
 
-def read_text_logs(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw log files kept as plain text: one row per line with its file path.
+def import_text_logs(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Write the text log files under ``folder`` as the landed-lines table ``table``, and read it back.
 
-    Feeds :func:`trafficlens.operators.requests.parse_access_log` directly
-    for logs that were never loaded into the landed-lines table.
+    A line ends at a line feed, a carriage return or both; its text is kept as
+    it is. ``source_file`` is the path below the folder and ``ingest_ts`` the
+    time when the file was last written. Large files are read in pieces by
+    several tasks. The lines are staged with their place in their piece, and the
+    pieces' line counts give the numbers of their first lines.
     """
-    return spark.read.text(path).select(
-        F.input_file_name().alias("source_file"), F.col("value").alias("line")
-    )
+    staged = new_output_dir(spark, "text-lines")
+    meta = F.col("_metadata")
+    spark.read.option("recursiveFileLookup", "true").text(folder).select(
+        meta["file_path"].alias("path"),
+        meta["file_block_start"].alias("piece"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line"),
+        meta["file_modification_time"].alias("ingest_ts"),
+    ).write.parquet(staged)
+    lines = spark.read.parquet(staged)
+    before = Window.partitionBy("path").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = lines.groupBy("path", "piece").agg(F.min("row").alias("_first"), F.count("*").alias("_n"))
+    pieces = pieces.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    # Paths come percent-encoded; a plus sign in them is just that.
+    path = F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B")))
+    root = folder.rstrip("/").split("://")[-1].removeprefix("file:") + "/"
+    lines.join(pieces, ["path", "piece"]).select(
+        F.substr(path, F.locate(root, path) + len(root)).alias("source_file"),
+        (F.col("row") - F.col("_first") + F.col("_before") + 1).alias("line_no"),
+        "line",
+        "ingest_ts",
+    ).write.parquet(table)
+    return read_landed_lines(spark, table)
 
 
 def log_lines(landed: DataFrame) -> DataFrame:

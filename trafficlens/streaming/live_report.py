@@ -34,7 +34,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trafficlens.functions.parsing import is_valid_line, parsed_columns
 from trafficlens.operators.reports import avg_url_hits_by_ip, session_length_cdf, session_summary_row
-from trafficlens.operators.sessions import DAY, SESSION_GAP, SESSION_KEY
+from trafficlens.operators.sessions import DAY, SESSION_GAP, SESSION_KEY, sessions_of_bounds
 from trafficlens.sources.logs import LOG_LINES_SCHEMA
 
 LATE_HOURS = 24
@@ -97,8 +97,9 @@ def session_keeper(gap: int = SESSION_GAP, late_hours: int = LATE_HOURS):
         before = Bounds.of(*state.get) if state.exists else Bounds.of([], [], [], [])
         now, out = before, []
 
-        def tell(event: str, **columns) -> None:
-            out.append(pd.DataFrame({"event": event, **columns}))
+        def tell(event: str, ts: Iterable, end_ts: Iterable | int = 0, client_port: Iterable | str = "", url_key: Iterable | str = "") -> None:
+            rows = {"event": event, "ts": ts, "end_ts": end_ts, "client_port": client_port, "url_key": url_key}
+            out.append(pd.DataFrame({"client_ip": key[0], "backend": key[1], **rows}))
 
         if not state.hasTimedOut:
             for chunk in chunks:
@@ -117,30 +118,13 @@ def session_keeper(gap: int = SESSION_GAP, late_hours: int = LATE_HOURS):
         state.update((now.starts.tolist(), now.ends.tolist(), now.ports.tolist(), published.tolist()))
         if not published.all():
             state.setTimeoutTimestamp(int(now.ends[~published].min() + gap - shift) * 1000)
-        for frame in out:
-            frame = frame.reindex(columns=["event", "ts", "end_ts", "client_port", "url_key"])
-            frame["end_ts"] = frame["end_ts"].astype("Int64")
-            frame.insert(0, "client_ip", key[0])
-            frame.insert(1, "backend", key[1])
-            yield frame
+        yield from out
 
     return keep
 
 
 def _with_url_hits(spark: SparkSession, out_dir: str, bounds: DataFrame) -> DataFrame:
-    """Full session rows from ``client_ip, backend, start_ts, end_ts, client_port``.
-
-    Sessions meet their visits day by day, so a client that never pauses is
-    spread over its days.
-    """
-    days = F.sequence(F.floor(F.col("start_ts") / DAY), F.floor(F.col("end_ts") / DAY))
-    wanted = bounds.withColumn("day", F.explode(days))
-    span = wanted.agg(F.min("day"), F.max("day")).first()
-    visits = spark.read.schema(VISITS).parquet(f"{out_dir}/visits").where(F.col("day").between(*span)) if span[0] is not None else spark.createDataFrame([], VISITS)
-    found = wanted.join(visits, [*SESSION_KEY, "day"]).where(F.col("ts").between(F.col("start_ts"), F.col("end_ts")))
-    return found.groupBy(*SESSION_KEY, "client_port", "start_ts", "end_ts").agg(F.count_distinct("url_key").alias("url_hits")).select(
-        *SESSION_KEY, "client_port", "start_ts", F.greatest(F.col("end_ts") - F.col("start_ts"), F.lit(1)).alias("session_length"), "url_hits"
-    )
+    return sessions_of_bounds(bounds, spark.read.schema(VISITS).parquet(f"{out_dir}/visits")).select(*SESSION)
 
 
 def _net(changes: DataFrame) -> DataFrame:
