@@ -7,7 +7,7 @@ import pytest
 from trafficlens.llm.workers import share_code
 
 # Column names that the operators use themselves, to show that other columns do not disturb them.
-CLASHING = ["row", "text_key", "bucket", "words", "kept", "n_words", "part", "_words", "node"]
+CLASHING = ["row", "text_key", "bucket", "words", "kept", "n_words", "part", "_words", "node", "_rejected", "_dropped", "_hit", "rejected", "dropped", "hit"]
 
 
 @pytest.fixture(scope="session")

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from trafficlens.llm import decontamination, quality, toxicity
+from trafficlens.llm import decontamination, near_duplicates, quality, toxicity
 
 
 def statistics(text):
@@ -191,3 +191,14 @@ def test_common_subsequence_equals_the_table_method():
         for i, word in enumerate(b):
             masks[word] = masks.get(word, 0) | 1 << i
         assert decontamination.common_subsequence(a, masks, len(b))[1] == table[-1][-1]
+
+
+def test_filters_keep_whole_rows_whatever_the_columns_are_called(documents, prose, odd_texts, spark):
+    texts = odd_texts + [prose(200, 50 + i) for i in range(60)]
+    texts += [texts[-1], "benchmark " + texts[-2]]
+    docs = documents(texts)
+    items = spark.createDataFrame([(1, texts[-2])], "item_id long, text string")
+    for kept in (quality.keep_good_quality(docs), near_duplicates.drop_near_duplicates(docs), decontamination.drop_contaminated(docs, items)):
+        rows = kept.collect()
+        assert kept.columns == docs.columns and 40 < len(rows) < len(texts)
+        assert all(r.text == texts[r.doc_id] and r.rejected == "rejected" for r in rows)

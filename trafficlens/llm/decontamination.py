@@ -401,5 +401,5 @@ def _find(docs: DataFrame, items: list[tuple[int, list[str]]], rules: Rules, dim
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows of ``docs``, all columns included, without those whose doc_id holds a benchmark item."""
-    hit = find_benchmark_passages(docs, benchmark, **options).select(F.col("doc_id").alias("_hit")).distinct()
-    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("_hit")), "left_anti")
+    hit = find_benchmark_passages(docs, benchmark, **options).select(F.col("doc_id").alias("hit")).distinct()
+    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["hit"]), "left_anti")

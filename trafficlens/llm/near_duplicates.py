@@ -32,6 +32,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 22, 6
 # Another round of leaders follows one in which more than this share of pairs was similar. Results do not depend on it.
 WORTH_ANOTHER_LEADER = 0.05
+PARTNERS_PER_PART = 500
 
 
 def _word_hash() -> Remembered:
@@ -60,35 +61,43 @@ def _signed(docs: DataFrame, bands: int, rows: int) -> DataFrame:
     ).mapInArrow(sign, "row long, doc_id long, text_key string, bands array<long>")
 
 
-def _texts(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The whole text of each wanted node."""
+def _stored_texts(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The whole text of each wanted node, written once for all comparisons."""
     needed = wanted.join(nodes.select("node", "rep_id", "text_key"), "node")
     hashed = docs.select(F.col("doc_id").cast("long"), F.md5("text").alias("key"), "text")
     same = F.col("key").eqNullSafe(F.col("text_key")) & F.col("doc_id").eqNullSafe(F.col("rep_id"))
-    return hashed.join(needed, same).select("node", "text").dropDuplicates(["node"]).checkpoint()
+    path = new_output_dir(docs.sparkSession, "texts")
+    hashed.join(needed, same).select("node", "text").dropDuplicates(["node"]).write.option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
-def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) of nodes whose whole texts have at least this weighted Jaccard similarity."""
-    texts = _texts(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), nodes, docs)
+def _similar(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """The pairs (a, b) of nodes whose whole texts have at least this weighted Jaccard similarity.
+
+    Partners of the same ``a`` travel together behind its text, in parts of
+    bounded size, so that text is sent and split once per part.
+    """
+    parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / PARTNERS_PER_PART).alias("parts"))
+    partners = pairs.select("a", "b").join(parts, "a").select("a", F.pmod(F.xxhash64("b"), "parts").alias("part"), "b", F.col("b").alias("node"))
+    firsts = parts.select("a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(None).cast("long").alias("b"), F.col("a").alias("node"))
+    # A null b sorts first.
+    rows = partners.union(firsts).join(texts, "node").select("a", "part", "b", "text").repartition("a", "part").sortWithinPartitions("a", "part", "b")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_hash = _word_hash()
+        word_hash, own = _word_hash(), np.zeros(0, np.uint64)
         for batch in batches:
             kept = []
-            for one, other in zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()):
-                owner, shingle = shingle_hashes([one, other], word_hash, SHINGLE_WORDS)
-                values, at = np.unique(shingle, return_inverse=True)
-                x, y = np.bincount(at[owner == 0], minlength=len(values)), np.bincount(at[owner == 1], minlength=len(values))
-                kept.append(np.minimum(x, y).sum() >= least * np.maximum(x, y).sum())
+            for b, text in zip(batch.column("b"), batch.column("text")):
+                other = np.sort(elements(*shingle_hashes([text.as_py()], word_hash, SHINGLE_WORDS))[1])
+                if not b.is_valid:
+                    own = other
+                    kept.append(False)
+                    continue
+                shared = len(np.intersect1d(own, other, assume_unique=True))
+                kept.append(shared >= least * (len(own) + len(other) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    return (
-        pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-        .select("a", "b", "text_a", "text_b")
-        .mapInArrow(compare, "a long, b long")
-    )
+    return rows.mapInArrow(compare, "a long, b long")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -117,8 +126,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(links.select("v", "v").distinct())
 
 
-def _leader_pairs(members: DataFrame) -> DataFrame:
-    return members.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+def _leader_links(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links that connect every node with all leaders of its buckets that it is similar to, directly or through others.
+
+    Each node is first compared with the leader that it shares most buckets with.
+    That connects nearly all copies, and connected nodes need no further comparison.
+    """
+    pairs = members.where("node <> leader").groupBy(F.col("leader").alias("a"), F.col("node").alias("b")).agg(F.count("*").alias("shared")).checkpoint()
+    first = pairs.groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")).select("a", "b").checkpoint()
+    links = _similar(first, texts, least).checkpoint()
+    placed = connected_components(links).checkpoint()
+    rest = pairs.join(first, ["a", "b"], "left_anti")
+    for side in ("a", "b"):
+        rest = rest.join(placed.select(F.col("node").alias(side), F.col("component").alias(f"in_{side}")), side, "left")
+    apart = F.coalesce("in_a", "a") != F.coalesce("in_b", "b")
+    return links.union(_similar(rest.where(apart).select("a", "b").checkpoint(), texts, least)).checkpoint()
 
 
 def _largest_components(placed: DataFrame, turn: int = 0) -> DataFrame:
@@ -158,7 +180,7 @@ def _ranked_elements(texts: DataFrame) -> DataFrame:
     return found.join(uses, "element").withColumn("place", place)
 
 
-def _pairs_still_apart(placed: DataFrame, nodes: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+def _pairs_still_apart(placed: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """Pairs that may be similar, of members outside their bucket's largest component and members of other components.
 
     Similar texts share most of their elements, so they share one of their
@@ -170,7 +192,7 @@ def _pairs_still_apart(placed: DataFrame, nodes: DataFrame, docs: DataFrame, lea
         F.first("component").alias("component"), F.max(F.col("component") != F.col("largest")).alias("outside")
     ).checkpoint()
     shared = F.col("size") - F.col("place")
-    ranked = _ranked_elements(_texts(standing.select("node"), nodes, docs)).where((F.col("uses") > 1) & (shared >= least * F.col("size") - 1e-6))
+    ranked = _ranked_elements(texts.join(standing.select("node"), "node")).where((F.col("uses") > 1) & (shared >= least * F.col("size") - 1e-6))
     ranked = ranked.select("node", "element", "size", shared.alias("shared")).join(standing, "node").checkpoint()
 
     def size_class(size: Column) -> Column:
@@ -187,7 +209,7 @@ def _pairs_still_apart(placed: DataFrame, nodes: DataFrame, docs: DataFrame, lea
     return outside.join(others, ["element", "class"]).where(enough & (F.col("component") != F.col("own"))).select(*_ordered("x", "node")).distinct()
 
 
-def _linked(members: DataFrame, nodes: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+def _linked(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """Links (a, b) that connect all similar nodes of every bucket, directly or through others."""
 
     def placed() -> DataFrame:
@@ -195,19 +217,19 @@ def _linked(members: DataFrame, nodes: DataFrame, docs: DataFrame, least: float)
         others = members.where("size > 2 AND node <> leader").join(connected_components(links), "node", "left")
         return others.select("bucket", "node", F.coalesce("component", "node").alias("component")).checkpoint()
 
-    links = _similar(_leader_pairs(members), nodes, docs, least).checkpoint()
+    links = _leader_links(members, texts, least)
     apart, turn = placed(), 0
     while True:
         pairs = _further_leader_pairs(apart, turn).checkpoint()
-        found = _similar(pairs, nodes, docs, least).checkpoint()
+        found = _similar(pairs, texts, least).checkpoint()
         compared, similar = pairs.count(), found.count()
         if similar:
             links = links.union(found).checkpoint()
             apart, turn = placed(), turn + 1
         if similar <= compared * WORTH_ANOTHER_LEADER:
             break
-    rest = _pairs_still_apart(apart, nodes, docs, least).checkpoint()
-    return links if rest.isEmpty() else links.union(_similar(rest, nodes, docs, least)).checkpoint()
+    rest = _pairs_still_apart(apart, texts, least).checkpoint()
+    return links if rest.isEmpty() else links.union(_similar(rest, texts, least)).checkpoint()
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -231,7 +253,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, band
     shared = keyed.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size")).where("size > 1")
     members = keyed.join(shared, "bucket").checkpoint()
 
-    components = connected_components(_linked(members, nodes, docs, similarity))
+    texts = _stored_texts(members.select("node").distinct(), nodes, docs)
+    components = connected_components(_linked(members, texts, similarity))
 
     placed = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = placed.groupBy("component").agg(F.min("rep_id").alias("class_id"))
@@ -243,5 +266,5 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, band
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs``, all columns included, that name their class. Rows sharing a doc_id stay or go together."""
-    dropped = near_duplicate_classes(docs, **options).where("doc_id <> class_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    dropped = near_duplicate_classes(docs, **options).where("doc_id <> class_id").select(F.col("doc_id").alias("dropped")).distinct()
+    return docs.join(dropped, docs["doc_id"] == dropped["dropped"], "left_anti")

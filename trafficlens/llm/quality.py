@@ -248,5 +248,5 @@ def judge_quality(
 
 def keep_good_quality(docs: DataFrame, **rules: float) -> DataFrame:
     """The rows of ``docs``, all columns included, that ``judge_quality`` keeps. Rows sharing a doc_id go or stay together."""
-    rejected = judge_quality(docs, **rules).where("NOT kept").select(F.col("doc_id").alias("_rejected")).distinct()
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("_rejected")), "left_anti")
+    rejected = judge_quality(docs, **rules).where("NOT kept").select(F.col("doc_id").alias("rejected")).distinct()
+    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["rejected"]), "left_anti")
