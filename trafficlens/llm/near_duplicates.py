@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from trafficlens.config import new_output_dir
 from trafficlens.llm.dart_minhash import band_keys, elements, shingle_hashes, signatures
 from trafficlens.llm.tokens import Remembered, plain_word
+from trafficlens.llm.workers import shuffles_removed_early
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -242,6 +243,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, band
     Repeated rows are copies of each other; null doc_ids stay null and name no
     class unless all of its ids are null; other columns are ignored.
     """
+    with shuffles_removed_early(docs.sparkSession):
+        return _classes(docs, similarity, bands, rows)
+
+
+def _classes(docs: DataFrame, similarity: float, bands: int, rows: int) -> DataFrame:
     spark = docs.sparkSession
     path = new_output_dir(spark, "signatures")
     _signed(docs, bands, rows).write.parquet(path)
@@ -254,7 +260,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, band
     members = keyed.join(shared, "bucket").checkpoint()
 
     texts = _stored_texts(members.select("node").distinct(), nodes, docs)
-    components = connected_components(_linked(members, texts, similarity))
+    components = connected_components(_linked(members, texts, similarity)).checkpoint()
 
     placed = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = placed.groupBy("component").agg(F.min("rep_id").alias("class_id"))

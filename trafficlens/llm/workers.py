@@ -1,9 +1,11 @@
-"""Making this library importable where Spark's Python workers run."""
+"""What jobs need from the cluster: this library on its Python workers, and disks free of finished work."""
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import zipfile
+from collections.abc import Iterator
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -23,3 +25,19 @@ def share_code(spark: SparkSession) -> None:
             out.write(source, source.relative_to(_PACKAGE.parent))
     context.addPyFile(str(bundle))
     _served.add(context.applicationId)
+
+
+@contextlib.contextmanager
+def shuffles_removed_early(spark: SparkSession) -> Iterator[None]:
+    """Remove the shuffle files of each query as soon as it ends, for loops that run many queries.
+
+    Otherwise they stay until the driver happens to collect garbage. Results that
+    are used again must have been written or checkpointed.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
