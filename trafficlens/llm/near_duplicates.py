@@ -113,7 +113,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     def smallest_neighbour(both: DataFrame) -> DataFrame:
         return both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
 
+    def fingerprint(links: DataFrame) -> tuple:
+        """Equal for equal sets of links; for others with a chance of 2^-64 at most. Needs no comparison of rows."""
+        return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", "u"))).first())
+
     links = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct().checkpoint()
+    before = fingerprint(links)
     while True:
         both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = both.join(smallest_neighbour(both), "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
@@ -121,9 +126,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).union(lowest.select("u", F.col("m").alias("v")))
         small = small.where("u <> v").distinct().checkpoint()
-        if small.exceptAll(links).isEmpty() and links.exceptAll(small).isEmpty():
+        links, after = small, fingerprint(small)
+        if after == before:
             break
-        links = small
+        before = after
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(links.select("v", "v").distinct())
 
 
