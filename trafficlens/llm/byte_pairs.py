@@ -209,10 +209,12 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_path)
         for batch in batches:
-            ids = encoder.encode(batch.column(1).to_pylist())
-            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            flat = np.concatenate([*ids, np.zeros(0, ID_TYPE)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, flat)], names=["doc_id", "ids"])
+            for part in range(0, batch.num_rows, 1000):
+                some = batch.slice(part, 1000)
+                ids = encoder.encode(some.column(1).to_pylist())
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                flat = np.concatenate(ids).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([some.column(0), pa.ListArray.from_arrays(ends, flat)], names=["doc_id", "ids"])
 
     chosen = docs.select(F.col("doc_id").cast("long"), F.col(text_col).alias("text"))
     return chosen.mapInArrow(encode, "doc_id long, ids array<int>")
@@ -224,6 +226,7 @@ def decoded(tokenizer_path: str) -> Callable[[Column | str], Column]:
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         decoder = _decoder(tokenizer_path)
-        return pa.array([None if i is None else decoder.decode(i) for i in ids.to_pylist()], pa.string())
+        # Python numbers take ten times the space of ids, so one text at a time.
+        return pa.array([decoder.decode(i.as_py()) if i.is_valid else None for i in ids], pa.string())
 
     return decode
