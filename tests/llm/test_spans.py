@@ -76,6 +76,13 @@ def test_context_reveals_identifiers_of_unknown_form(documents):
     assert pii.find_identifiers(documents(["x"]).limit(0)).count() == 0
 
 
+def test_a_string_is_an_identifier_only_where_a_trusted_pattern_encloses_it(documents):
+    mails = [f"please write to person{i}@mail{i}.example.com for details" for i in range(20)]
+    texts = mails + ["please write to 2024-01 for details, the report of 2024-01 was long", "the report of 2024-01 was long", "see 2024-01"]
+    rows = {r.doc_id: r.spans for r in pii.find_identifiers(documents(texts)).collect()}
+    assert [rows[i] for i in (20, 21, 22)] == ["email:16:23", "", ""]
+
+
 def test_discovery_follows_chains_of_patterns_to_their_end(spark):
     # Each pattern of a level encloses all strings of that level and one of the next.
     levels, size = 7, 8
@@ -84,7 +91,7 @@ def test_discovery_follows_chains_of_patterns_to_their_end(spark):
         for level in range(levels) for p in range(size) for n, i in [*((level, i) for i in range(size)), (level + 1, p)]
     ]
     found = pii.discover(spark.createDataFrame(rows, "instance string, kind int, pattern string")).collect()
-    assert sorted((r.instance, r.kind) for r in found) == [(f"{n}-{i}", 0) for n in range(1, levels + 1) for i in range(size)]
+    assert sorted({(r.instance, r.kind) for r in found}) == [(f"{n}-{i}", 0) for n in range(1, levels + 1) for i in range(size)]
 
 
 def test_known_secrets_equal_plain_patterns(documents, odd_texts, data_dir, spark):

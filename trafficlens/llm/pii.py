@@ -124,23 +124,23 @@ def _scan(docs: DataFrame) -> DataFrame:
     return docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text").mapInArrow(scan, _SCAN_SCHEMA)
 
 
-def _trusted_patterns(edges: DataFrame, support: int, trust: float) -> DataFrame:
-    """Patterns of which at least ``support`` instances, and a share of ``trust``, are known to be of one kind.
+def _trusted_patterns(edges: DataFrame, trust: float) -> DataFrame:
+    """Patterns of which a share of ``trust`` of the instances are known to be of one kind.
 
-    One is added to the number of instances, so that few agreeing instances count for less than many.
+    One is added to the number of instances, so that few agreeing instances count
+    for less than many: a share of 0.8 takes four at least.
     """
     per_kind = [F.count(F.when(F.col("kind") == k, 1)).alias(f"n{k}") for k in range(len(KINDS))]
     counted = edges.groupBy("pattern").agg(F.count("*").alias("n"), *per_kind)
     most = F.greatest(*[F.struct(F.col(f"n{k}").alias("n"), F.lit(k).alias("kind")) for k in range(len(KINDS))])
     return (
-        counted.select("pattern", (most["n"] / (F.col("n") + 1)).alias("trust"), most["kind"].alias("found"), most["n"].alias("known"))
-        .where((F.col("known") >= support) & (F.col("trust") >= trust))
-        .drop("known")
+        counted.select("pattern", (most["n"] / (F.col("n") + 1)).alias("trust"), most["kind"].alias("found"))
+        .where(F.col("trust") >= trust)
     )
 
 
-def discover(seen: DataFrame, support: int = 3, trust: float = 0.8) -> DataFrame:
-    """Strings (instance, kind) that trusted patterns reveal, from rows of (instance, kind or null, pattern).
+def discover(seen: DataFrame, trust: float = 0.8) -> DataFrame:
+    """Strings that trusted patterns reveal, each with the patterns that do (instance, pattern, kind), from rows of (instance, kind or null, pattern).
 
     Equal strings count once per pattern, so copied texts add no support. A string
     in patterns of several kinds takes the kind of the most trusted one.
@@ -150,24 +150,30 @@ def discover(seen: DataFrame, support: int = 3, trust: float = 0.8) -> DataFrame
     while True:
         new = (
             marked.where("kind IS NULL")
-            .join(_trusted_patterns(marked, support, trust), "pattern")
+            .join(_trusted_patterns(marked, trust), "pattern")
             .groupBy("instance")
             .agg(F.max_by("found", F.struct("trust", "found")).alias("found"))
             .checkpoint()
         )
         # Every other round marks at least one more string, so this ends.
         if new.isEmpty():
-            return (new if found is None else found).withColumnRenamed("found", "kind")
+            break
         found = new if found is None else found.union(new).checkpoint()
         marked = edges.join(found, "instance", "left").select("pattern", "instance", F.coalesce("kind", "found").alias("kind"))
+    kinds = (new if found is None else found).select("instance", F.col("found").alias("kind"))
+    revealed = edges.where("kind IS NULL").select("pattern", "instance").join(kinds, "instance")
+    return revealed.join(_trusted_patterns(marked, trust), "pattern").where("kind = found").select("instance", "pattern", "kind")
 
 
-def find_identifiers(docs: DataFrame, support: int = 3, trust: float = 0.8) -> DataFrame:
+def find_identifiers(docs: DataFrame, trust: float = 0.8) -> DataFrame:
     """One row per document: doc_id, identifiers of known form by kind, their digest, and all spans found.
 
     ``spans`` lists ``kind:start:end`` of known and discovered identifiers by
     start, then kind; positions are code points, ends exclusive. ``n_found``
-    counts the discovered ones. Null and empty texts have no spans; repeated rows
+    counts the discovered ones: strings of five characters or more with a digit or
+    an @, where they stand in a trusted pattern. The same string elsewhere is left
+    alone, as a date in a letter's address line is still a date. Patterns take
+    their words from the 80 characters on either side. Null and empty texts have no spans; repeated rows
     give repeated results, null doc_ids stay null, other columns are ignored.
     """
     spark = docs.sparkSession
@@ -176,10 +182,11 @@ def find_identifiers(docs: DataFrame, support: int = 3, trust: float = 0.8) -> D
     scanned = spark.read.parquet(path)
 
     each = scanned.select("row", F.explode("seen").alias("s")).select("row", "s.*")
-    found = discover(each.select("instance", "kind", F.explode("patterns").alias("pattern")), support, trust)
+    found = discover(each.select("instance", "kind", F.explode("patterns").alias("pattern")), trust)
     extra = (
-        each.where("kind IS NULL").select("row", "start", "end", "instance").join(found, "instance")
-        .groupBy("row").agg(F.collect_list(F.struct("start", "kind", "end")).alias("extra"))
+        each.where("kind IS NULL").select("row", "start", "end", "instance", F.explode("patterns").alias("pattern"))
+        .join(found, ["instance", "pattern"])
+        .groupBy("row").agg(F.collect_set(F.struct("start", "kind", "end")).alias("extra"))
     )
     known = F.transform(F.filter("seen", lambda s: s["kind"].isNotNull()), lambda s: F.struct(s["start"], s["kind"], s["end"]))
     names = F.array(*map(F.lit, KINDS))
