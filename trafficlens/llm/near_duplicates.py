@@ -101,52 +101,50 @@ def _similar(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return rows.mapInArrow(compare, "a long, b long")
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node of the links (u, v) either has one v, or is one."""
+    roles = F.inline(F.array(F.struct(F.col("u").alias("node"), F.col("v").alias("centre")), F.struct(F.col("v").alias("node"), F.col("v").alias("centre"))))
+    return links.select(roles).groupBy("node").agg(F.min("centre").alias("low"), F.max("centre").alias("high")).where("low <> high").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of the links (a, b); a component is named by its smallest node.
 
-    Alternates two steps until nothing changes: link all larger neighbours of a
-    node to its smallest neighbour, then all smaller ones. Both keep components
-    together and turn them into stars in a logarithmic number of rounds, with at
-    most one row per link.
+    Each link runs from its larger node u to its smaller node v. Two steps take
+    turns until every component is a star around its smallest node: move the lower
+    end of each link to that node's own smallest neighbour, then link all smaller
+    neighbours of a node to the smallest of them. Both keep components together,
+    need a logarithmic number of rounds and make one row of each link.
     """
-
-    def smallest_neighbour(both: DataFrame) -> DataFrame:
-        return both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-
-    def fingerprint(links: DataFrame) -> tuple:
-        """Equal for equal sets of links; for others with a chance of 2^-64 at most. Needs no comparison of rows."""
-        return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", "u"))).first())
-
     links = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct().checkpoint()
-    before = fingerprint(links)
-    while True:
-        both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = both.join(smallest_neighbour(both), "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        large = large.where("u <> v").distinct().checkpoint()
-        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).union(lowest.select("u", F.col("m").alias("v")))
-        small = small.where("u <> v").distinct().checkpoint()
-        links, after = small, fingerprint(small)
-        if after == before:
-            break
-        before = after
-    return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(links.select("v", "v").distinct())
+    while not _are_stars(links):
+        lower = links.groupBy(F.col("u").alias("v")).agg(F.min("v").alias("lowest"))
+        links = links.join(lower, "v", "left").select("u", F.coalesce("lowest", "v").alias("v")).checkpoint()
+        lowest = links.groupBy("u").agg(F.min("v").alias("lowest"))
+        upper = F.when(F.col("v") == F.col("lowest"), F.col("u")).otherwise(F.col("v"))
+        links = links.join(lowest, "u").select(upper.alias("u"), F.col("lowest").alias("v")).checkpoint()
+    members = F.inline(F.array(F.struct(F.col("u").alias("node"), F.col("v").alias("component")), F.struct(F.col("v").alias("node"), F.col("v").alias("component"))))
+    return links.select(members).distinct()
 
 
 def _leader_links(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """Links that connect every node with all leaders of its buckets that it is similar to, directly or through others.
 
     Each node is first compared with the leader that it shares most buckets with.
-    That connects nearly all copies, and connected nodes need no further comparison.
+    That connects nearly all copies. Nodes that lead to the same leader in a few
+    steps are connected and need no further comparison.
     """
     pairs = members.where("node <> leader").groupBy(F.col("leader").alias("a"), F.col("node").alias("b")).agg(F.count("*").alias("shared")).checkpoint()
-    first = pairs.groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")).select("a", "b").checkpoint()
+    first = pairs.groupBy("b").agg(F.max_by("a", F.struct("shared", -F.col("a"))).alias("a")).select("a", "b").checkpoint()
     links = _similar(first, texts, least).checkpoint()
-    placed = connected_components(links).checkpoint()
+    placed = links.select(F.col("b").alias("node"), F.col("a").alias("top"))
+    for _ in range(2):
+        above = placed.select(F.col("node").alias("top"), F.col("top").alias("higher"))
+        placed = placed.join(above, "top", "left").select("node", F.coalesce("higher", "top").alias("top")).checkpoint()
     rest = pairs.join(first, ["a", "b"], "left_anti")
     for side in ("a", "b"):
-        rest = rest.join(placed.select(F.col("node").alias(side), F.col("component").alias(f"in_{side}")), side, "left")
-    apart = F.coalesce("in_a", "a") != F.coalesce("in_b", "b")
+        rest = rest.join(placed.select(F.col("node").alias(side), F.col("top").alias(f"top_{side}")), side, "left")
+    apart = F.coalesce("top_a", "a") != F.coalesce("top_b", "b")
     return links.union(_similar(rest.where(apart).select("a", "b").checkpoint(), texts, least)).checkpoint()
 
 
@@ -216,27 +214,30 @@ def _pairs_still_apart(placed: DataFrame, texts: DataFrame, least: float) -> Dat
     return outside.join(others, ["element", "class"]).where(enough & (F.col("component") != F.col("own"))).select(*_ordered("x", "node")).distinct()
 
 
-def _linked(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """Links (a, b) that connect all similar nodes of every bucket, directly or through others."""
+def _components(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """(node, component) of nodes that are similar to others in a bucket of theirs, directly or through others."""
 
     def placed() -> DataFrame:
         # The first leader has been compared with everyone.
-        others = members.where("size > 2 AND node <> leader").join(connected_components(links), "node", "left")
+        others = members.where("size > 2 AND node <> leader").join(components, "node", "left")
         return others.select("bucket", "node", F.coalesce("component", "node").alias("component")).checkpoint()
 
-    links = _leader_links(members, texts, least)
+    def joined(found: DataFrame) -> DataFrame:
+        return connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found)).checkpoint()
+
+    components = connected_components(_leader_links(members, texts, least)).checkpoint()
     apart, turn = placed(), 0
     while True:
         pairs = _further_leader_pairs(apart, turn).checkpoint()
         found = _similar(pairs, texts, least).checkpoint()
         compared, similar = pairs.count(), found.count()
         if similar:
-            links = links.union(found).checkpoint()
+            components = joined(found)
             apart, turn = placed(), turn + 1
         if similar <= compared * WORTH_ANOTHER_LEADER:
             break
     rest = _pairs_still_apart(apart, texts, least).checkpoint()
-    return links if rest.isEmpty() else links.union(_similar(rest, texts, least)).checkpoint()
+    return components if rest.isEmpty() else joined(_similar(rest, texts, least))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -266,7 +267,7 @@ def _classes(docs: DataFrame, similarity: float, bands: int, rows: int) -> DataF
     members = keyed.join(shared, "bucket").checkpoint()
 
     texts = _stored_texts(members.select("node").distinct(), nodes, docs)
-    components = connected_components(_linked(members, texts, similarity)).checkpoint()
+    components = _components(members, texts, similarity)
 
     placed = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = placed.groupBy("component").agg(F.min("rep_id").alias("class_id"))
