@@ -7,11 +7,14 @@ return what they wrote, read back).
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.config import new_output_dir
 from trafficlens.operators import buckets as B
+from trafficlens.operators import concurrency as C
 from trafficlens.operators import evaluation as E
 from trafficlens.operators import features as FE
 from trafficlens.operators import geo as G
@@ -21,6 +24,8 @@ from trafficlens.operators import pages as PG
 from trafficlens.operators import predict as P
 from trafficlens.operators import reports as R
 from trafficlens.operators import requests as Q
+from trafficlens.operators import sharing as SH
+from trafficlens.operators import visits as VI
 from trafficlens.operators.sessions import sessions as sessions_of
 from trafficlens.functions import ipv4 as IP
 from trafficlens.plans import jobs as J
@@ -196,6 +201,28 @@ def page_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     return PG.page_transitions(T.stored(PG.page_views(T.landed_lines(spark, base_dir)), "page-views"))
 
 
+def pages_visited_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pages that visitors open in the same visit, and how much more often than by chance."""
+    return PG.pages_visited_together(T.stored(PG.visited_pages(T.requests(spark, base_dir, ("client_ip", "ts", "url"))), "visited-pages"))
+
+
+def last_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each address asked about last visited, and what it did then, from a requests table kept by client."""
+    by_client = VI.store_by_client(T.requests(spark, base_dir, ("client_ip", "ts", "url")), new_output_dir(spark, "requests-by-client"))
+    return VI.last_visits(T.probes(spark, base_dir), by_client)
+
+
+def concurrent_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions open at once, minute by minute, on each backend and overall (null), to size backends for their peak."""
+    return C.concurrent_sessions(T.sessions(spark, base_dir))
+
+
+def shareable_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The requests without addresses and query strings, under a secret that is made for this copy and not kept."""
+    requests = T.requests(spark, base_dir, ("ts", "elb", "client_ip", "backend", "method", "url"))
+    return T.stored(SH.shareable_requests(requests, T.ranges(spark, base_dir), secrets.token_bytes(32)), "shareable-requests")
+
+
 # --- geo and prediction -----------------------------------------------------------------------
 
 

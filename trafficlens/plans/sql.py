@@ -697,3 +697,66 @@ SELECT tier, count(*) AS clients, avg((length_ - avg_length) ** 2) AS mse_length
     avg((world_length - avg_length) ** 2) AS global_mse_length, avg((world_hits - hits) ** 2) AS global_mse_hits
 FROM predicted GROUP BY tier"""
 )
+
+CONCURRENT_SESSIONS_SQL = (
+    "WITH"
+    + _SESSIONS
+    + """,
+counted AS (SELECT backend, start_ts, session_length FROM sessions UNION ALL SELECT NULL, start_ts, session_length FROM sessions),
+seconds AS (SELECT backend, unnest(range(start_ts, start_ts + session_length)) AS second FROM counted),
+levels AS (SELECT backend, second, count(*) AS open FROM seconds GROUP BY ALL),
+minutes AS (
+    SELECT backend, second - second % 60 AS minute_start, max(open) AS peak_sessions, sum(open) / 60.0 AS avg_sessions
+    FROM levels GROUP BY ALL
+),
+begun AS (SELECT backend, start_ts - start_ts % 60 AS minute_start, count(*) AS started FROM counted GROUP BY ALL)
+SELECT m.backend, m.minute_start, m.peak_sessions, CAST(m.avg_sessions AS DOUBLE) AS avg_sessions, coalesce(b.started, 0) AS started
+FROM minutes m LEFT JOIN begun b ON m.backend IS NOT DISTINCT FROM b.backend AND m.minute_start = b.minute_start"""
+)
+
+_VISITS = """,
+visit_flags AS (
+    SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY client_ip ORDER BY ts) >= 1800, true) AS opens FROM requests
+),
+visits AS (
+    SELECT *, sum(opens::INT) OVER (PARTITION BY client_ip ORDER BY ts RANGE UNBOUNDED PRECEDING) AS visit FROM visit_flags
+)"""
+
+PAGES_VISITED_TOGETHER_SQL = (
+    "WITH"
+    + _REQUESTS
+    + _VISITS
+    + f""",
+opened AS (SELECT DISTINCT client_ip, visit, {_PAGE.format(url='url')} AS page FROM visits),
+total AS (SELECT count(*) AS n FROM (SELECT DISTINCT client_ip, visit FROM opened)),
+pages AS (SELECT page, count(*) AS n FROM opened GROUP BY page),
+pairs AS (
+    SELECT a.page AS page_a, b.page AS page_b, count(*) AS visits
+    FROM opened a JOIN opened b ON a.client_ip = b.client_ip AND a.visit = b.visit AND a.page < b.page GROUP BY ALL
+)
+SELECT page_a, page_b, visits, a.n AS visits_a, b.n AS visits_b, CAST(visits AS DOUBLE) * total.n / (a.n * b.n) AS lift
+FROM pairs JOIN pages a ON a.page = page_a JOIN pages b ON b.page = page_b, total
+WHERE 1000 * visits >= total.n"""
+)
+
+LAST_VISITS_SQL = (
+    "WITH"
+    + _REQUESTS
+    + f""",
+asked AS (
+    SELECT row_number() OVER () AS n, probe_id, ip, asked_at,
+        CASE WHEN {ip_num_sql('ip')} IS NOT NULL THEN
+            array_to_string([CAST(CAST(part AS BIGINT) AS VARCHAR) FOR part IN string_split(trim(ip, ' ' || chr(9)), '.')], '.') END AS canon
+    FROM ip_probes
+),
+seen AS (
+    SELECT a.n, q.ts, q.url, coalesce(q.ts - lag(q.ts) OVER (PARTITION BY a.n ORDER BY q.ts) >= 1800, true) AS opens
+    FROM asked a JOIN requests q ON q.client_ip = a.canon AND (a.asked_at IS NULL OR q.ts <= epoch(a.asked_at))
+),
+latest AS (SELECT n, max(ts) FILTER (opens) AS visit_start, max(ts) AS last_ts FROM seen GROUP BY n),
+answers AS (
+    SELECT n, visit_start, last_ts, count(*) AS requests, max(url) FILTER (ts = last_ts) AS last_url
+    FROM seen JOIN latest USING (n) WHERE ts >= visit_start GROUP BY ALL
+)
+SELECT probe_id, ip, visit_start, last_ts, requests, last_url FROM asked LEFT JOIN answers USING (n)"""
+)
