@@ -18,6 +18,7 @@ from trafficlens.operators import concurrency as C
 from trafficlens.operators import evaluation as E
 from trafficlens.operators import features as FE
 from trafficlens.operators import geo as G
+from trafficlens.operators import limits as L
 from trafficlens.operators import models as M
 from trafficlens.operators import nearest as N
 from trafficlens.operators import pages as PG
@@ -217,6 +218,12 @@ def concurrent_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.concurrent_sessions(T.sessions(spark, base_dir))
 
 
+def rate_limit_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What limits of 2 to 60 requests a minute would refuse. The refusals per limit and client are written as a table."""
+    seconds = T.stored(L.client_seconds(T.parsed_requests(spark, base_dir)), "client-seconds")
+    return L.limit_report(seconds, T.stored(L.refusals(seconds), "refusals"))
+
+
 def shareable_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """The requests without addresses and query strings, under a secret that is made for this copy and not kept."""
     requests = T.requests(spark, base_dir, ("ts", "elb", "client_ip", "backend", "method", "url"))
