@@ -19,11 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.config import new_output_dir
+from trafficlens.operators.common import broadcast_if_small
 
 # ASCII white space: space, and tab to carriage return.
 _SPACES = " \t\n\x0b\f\r"
 _BETWEEN_WORDS = r"[\x20\x09-\x0D]+"
 GROUP = ("lang", "source")
+# Fits of up to this many groups go to the rows; with more, rows and fits meet by group.
+MANY_GROUPS = 100_000
 FEATURES = ("length", "word_length", "symbols", "dup_lines", "repeats")
 # Spread that each feature always has, added to the covariance. It keeps groups
 # whose clean texts are all alike (no symbols, no repeated line) from rejecting small departures.
@@ -132,10 +135,12 @@ def _factored(fits: DataFrame) -> DataFrame:
 def _squared_distance(rows: DataFrame, fits: DataFrame) -> DataFrame:
     """Add the squared Mahalanobis distance of each row to its group's factored fit.
 
+    Where the groups are few enough, their fits go to the rows, so a large group stays spread.
+
     Solving L y = x - centre gives the distance as the squared length of y.
     """
     p = range(len(FEATURES))
-    out = rows.join(fits, "fit_group")
+    out = rows.join(broadcast_if_small(fits, MANY_GROUPS), "fit_group")
     for i in p:
         known = sum((F.col(f"l{i}{k}") * F.col(f"y{k}") for k in range(i)), F.lit(0.0))
         out = out.withColumn(f"y{i}", (F.col(FEATURES[i]) - F.col(f"m{i}") - known) * F.col(f"r{i}"))
@@ -164,9 +169,9 @@ def fit_groups(rows: DataFrame, steps: int = 4, core: float = 0.75) -> DataFrame
     kept_variance = 0.708
     for _ in range(steps):
         measured = _squared_distance(rows, fits)
-        near = measured.groupBy("fit_group").agg(F.percentile_approx("distance", core, 10_000).alias("reach"))
+        near = measured.groupBy("fit_group").agg(F.percentile_approx("distance", core, 10_000).alias("reach")).checkpoint()
         fits = _factored(
-            measured.join(near, "fit_group")
+            measured.join(broadcast_if_small(near, MANY_GROUPS), "fit_group")
             .where(F.col("distance") <= F.col("reach"))
             .groupBy("fit_group")
             .agg(
@@ -238,7 +243,7 @@ def judge_quality(
     # A fit that any group borrows from covers all texts of its language, or all texts.
     needed = shares.where("share > 0").select("fit_group").distinct()
     members = shares.select("own_group", "fit_group").join(needed, "fit_group", "left_semi").checkpoint()
-    fits = fit_groups(passed.join(members, "own_group"))
+    fits = fit_groups(passed.join(broadcast_if_small(members, MANY_GROUPS), "own_group"))
     judged = _squared_distance(passed.withColumn("fit_group", F.col("own_group")), _blended(fits, shares).checkpoint())
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     return judged.select(*columns, "distance", (F.col("distance") <= farthest).alias("kept")).unionByName(
