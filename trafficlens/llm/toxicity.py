@@ -58,7 +58,8 @@ def labelled_words(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFra
             words = [sorted({b for w in set((t or "").split()) for b in buckets[w]}) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.list_(pa.int32()))], names=["toxic", "words"])
 
-    return docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("_id")).select("toxic", "text").mapInArrow(buckets, "toxic int, words array<int>")
+    # At most max_rows ids go to the texts, so no text travels to find the labelled ones.
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("toxic", "text").mapInArrow(buckets, "toxic int, words array<int>")
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, least_docs: int = 5, least_z: float = 4.0, penalty: float = 0.05, steps: int = 400) -> OrdinalModel:
