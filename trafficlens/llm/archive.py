@@ -31,12 +31,16 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trafficlens.config import shared_dir
+
 BLOCK_LINES = 3000
+# Bytes of records that one task reads in a look-up.
+READ_BYTES = 16 << 20
 CAPTURES_SCHEMA = (
     "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 )
 _STORED_SCHEMA = "key string, line string"
-_BLOCK_SCHEMA = "first_key string, last_key string, file string, offset long, length long"
+_BLOCK_SCHEMA = "first_key string, last_key string, file string, offset long, length long, record_bytes long"
 
 
 def _storage(uri: str) -> tuple[pa.fs.FileSystem, str]:
@@ -142,7 +146,10 @@ def _write_index(captures: DataFrame, path: str) -> None:
             out = out or storage.open_output_stream(f"{folder}/{name}", compression=None)
             raw = gzip.compress("\n".join(json.dumps(pair) for pair in held).encode(), 6, mtime=0)
             out.write(raw)
-            blocks.append({"first_key": held[0][0], "last_key": held[-1][0], "file": name, "offset": at, "length": len(raw)})
+            record_bytes = sum(json.loads(line)[-1] for _, line in held)
+            blocks.append(
+                {"first_key": held[0][0], "last_key": held[-1][0], "file": name, "offset": at, "length": len(raw), "record_bytes": record_bytes}
+            )
             at, held = at + len(raw), []
 
         try:
@@ -156,7 +163,7 @@ def _write_index(captures: DataFrame, path: str) -> None:
         finally:
             if out:
                 out.close()
-        types = [("first_key", pa.string()), ("last_key", pa.string()), ("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())]
+        types = [("first_key", pa.string()), ("last_key", pa.string()), ("file", pa.string()), *((n, pa.int64()) for n in ("offset", "length", "record_bytes"))]
         yield pa.RecordBatch.from_pylist(blocks, schema=pa.schema(types))
 
     captures.repartitionByRange("key", "line").sortWithinPartitions("key", "line").mapInArrow(write, _BLOCK_SCHEMA).write.parquet(f"{path}/directory")
@@ -182,7 +189,7 @@ def find_captures(spark: SparkSession, path: str, urls: DataFrame) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_keys = [block[0] for block in directory]
         for batch in batches:
-            at, asked = [], []
+            at, asked, sizes = [], [], []
             for key in batch.column(0).to_pylist():
                 # The block before the first one that starts with the key can end with it.
                 i = max(0, bisect.bisect_left(first_keys, key) - 1)
@@ -190,8 +197,10 @@ def find_captures(spark: SparkSession, path: str, urls: DataFrame) -> DataFrame:
                     if directory[i][1] >= key:
                         at.append(i)
                         asked.append(key)
+                        sizes.append(directory[i][5])
                     i += 1
-            yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(asked, pa.string())], names=["block", "key"])
+            columns = [pa.array(at, pa.int32()), pa.array(asked, pa.string()), pa.array(sizes, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["block", "key", "record_bytes"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, folder = _storage(path)
@@ -209,7 +218,7 @@ def find_captures(spark: SparkSession, path: str, urls: DataFrame) -> DataFrame:
             for at, key in zip(*(c.to_pylist() for c in batch.columns)):
                 if at != block:
                     block, entries = at, {}
-                    _, _, file, offset, length = directory[at]
+                    _, _, file, offset, length, _ = directory[at]
                     for k, line in map(json.loads, gzip.decompress(fetch(f"index/{file}", offset, length)).splitlines()):
                         entries.setdefault(k, []).append(line)
                 for line in entries.get(key, ()):
@@ -225,9 +234,12 @@ def find_captures(spark: SparkSession, path: str, urls: DataFrame) -> DataFrame:
                         rows = []
             yield _captures(rows)
 
-    return (
-        keys.mapInArrow(search, "block int, key string").repartition("block").sortWithinPartitions("block").mapInArrow(read, CAPTURES_SCHEMA)
-    )
+    # Keys are small and what they lead to is not, so the number of tasks follows from the records to read.
+    shared_dir(spark)
+    found = keys.mapInArrow(search, "block int, key string, record_bytes long").checkpoint()
+    to_read = found.groupBy("block").agg(F.max("record_bytes").alias("n")).agg(F.sum("n")).first()[0] or 0
+    spread = found.select("block", "key").repartition(1 + to_read // READ_BYTES, "block")
+    return spread.sortWithinPartitions("block").mapInArrow(read, CAPTURES_SCHEMA)
 
 
 def _captures(rows: list[tuple]) -> pa.RecordBatch:
