@@ -103,5 +103,17 @@ def test_repeated_passages_equal_brute_force(documents, odd_texts, prose, monkey
     assert [rows[i] for i in range(len(texts))] == without_repeats(texts, 35)
 
 
+@pytest.mark.parametrize("most_bits", [1 << 5, 1 << 29])
+def test_a_phrase_in_many_surroundings_is_kept(documents, prose, monkeypatch, most_bits):
+    # One phrase of eight words is a minimiser of many texts; the smallest tables send every window alone.
+    monkeypatch.setattr(repeated_passages, "FREQUENT_RUNS", 20)
+    monkeypatch.setattr(repeated_passages, "MOST_BITS", most_bits)
+    phrase, passage = prose(8, 900), prose(40, 901)
+    texts = [f"{prose(30, i)} {phrase} {prose(30, 300 + i)}" for i in range(120)] + [f"{prose(5, 600 + i)} {passage} {phrase}" for i in range(3)]
+    rows = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in repeated_passages.remove_repeated_passages(documents(texts)).collect()}
+    expected = without_repeats(texts, 35)
+    assert [rows[i] for i in range(len(texts))] == expected and [n for _, n, _ in expected] == [0] * 120 + [48] * 3
+
+
 def test_repeated_passages_of_an_empty_table(documents):
     assert repeated_passages.remove_repeated_passages(documents(["x"]).limit(0)).count() == 0

@@ -30,11 +30,12 @@ from trafficlens.llm.tokens import Remembered
 
 WINDOW = 35
 ANCHOR_WORDS = 8
-# Size of the table of repeated minimisers that every task holds: 8 MB, whatever the corpus. When
-# it fills up, more unique windows travel; no repeated one is missed.
-FILTER_BITS = 1 << 26
-# A minimiser is frequent above this share of all runs of windows, and never below this number.
-FREQUENT_SHARE, FREQUENT_RUNS = 1e-4, 10_000
+# Every task holds two bit tables, of the repeated and of the frequent minimisers, with this many bits
+# for each repeated one, up to 64 MB a table. Minimisers that share a bit only make more windows
+# travel, or travel one by one; no repeated one is missed.
+BITS_EACH, LEAST_BITS, MOST_BITS = 32, 1 << 20, 1 << 29
+# A minimiser is frequent above this number of runs, which bounds what a task sorts at once.
+FREQUENT_RUNS = 10_000
 
 _RUN_SCHEMA = pa.schema(
     [("bucket", pa.int64()), ("words", pa.binary()), ("doc_id", pa.int64()), ("text_key", pa.string()), ("first", pa.int32()), ("windows", pa.int32())]
@@ -95,17 +96,26 @@ def _minimiser_counts(texts: DataFrame, window: int) -> DataFrame:
     return texts.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
 
 
+def _bit_table(minimisers: DataFrame, bits: int) -> np.ndarray:
+    """The set of ``minimisers`` as a table of ``bits`` bits, a power of two, formed by Spark in words of 32."""
+    word = F.shiftright(F.pmod("bucket", F.lit(bits)), 5).cast("int").alias("at")
+    packed = minimisers.groupBy(word).agg(F.bit_or(F.expr("shiftleft(1, cast(pmod(bucket, 32) as int))")).alias("bits")).toArrow()
+    table = np.zeros(bits // 32, np.uint32)
+    table[packed.column("at").to_numpy()] = packed.column("bits").to_numpy().view(np.uint32)
+    return table
+
+
+def _in_table(table: np.ndarray, minimisers: np.ndarray) -> np.ndarray:
+    at = minimisers & (len(table) * 32 - 1)
+    return (table[at >> 5] >> (at & 31).astype(np.uint32) & np.uint32(1)).astype(bool)
+
+
 def _repeated_minimisers(counts: DataFrame, path: str) -> tuple[np.ndarray, np.ndarray]:
-    """Bit table of minimisers that occur more than once, and the sorted frequent ones (at most 1 / FREQUENT_SHARE)."""
+    """Bit tables of the minimisers that occur more than once, and of the frequent ones."""
     counts.where("n > 1").write.parquet(path)
     repeated = counts.sparkSession.read.parquet(path)
-    bit = F.pmod("bucket", F.lit(FILTER_BITS))
-    packed = repeated.groupBy(F.shiftright(bit, 5).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(pmod(bucket, 32) as int))")).alias("bits")).toArrow()
-    table = np.zeros(FILTER_BITS // 32, np.uint32)
-    table[packed.column("at").to_numpy()] = packed.column("bits").to_numpy()
-    total = repeated.agg(F.sum("n")).first()[0] or 0
-    frequent = repeated.where(F.col("n") > max(FREQUENT_RUNS, FREQUENT_SHARE * total)).select("bucket").toArrow()
-    return table, np.sort(frequent.column("bucket").to_numpy())
+    bits = min(MOST_BITS, max(LEAST_BITS, 1 << (BITS_EACH * repeated.count()).bit_length()))
+    return _bit_table(repeated, bits), _bit_table(repeated.where(F.col("n") > FREQUENT_RUNS), bits)
 
 
 def _travelling_runs(docs: DataFrame, window: int, repeated: np.ndarray, frequent: np.ndarray) -> DataFrame:
@@ -127,9 +137,7 @@ def _travelling_runs(docs: DataFrame, window: int, repeated: np.ndarray, frequen
                 if not len(first):
                     continue
                 end = np.append(first[1:], len(words) - window + 1)
-                at = bucket & (FILTER_BITS - 1)
-                may_repeat = (repeated[at >> 5] >> (at & 31).astype(np.uint32) & np.uint32(1)).astype(bool)
-                often = np.isin(bucket, frequent)
+                may_repeat, often = _in_table(repeated, bucket), _in_table(frequent, bucket)
                 for start, stop, own, alone in zip(*(x[may_repeat].tolist() for x in (first, end, bucket, often))):
                     for s, e in ((w, w + 1) for w in range(start, stop)) if alone else ((start, stop),):
                         packed = b" ".join(words[s : e - 1 + window])
