@@ -32,6 +32,12 @@ def test_approximations_within_bounds(spark, data_dir):
     exact = Q.distinct_clients(spark, base).count()
     approx = Q.approx_distinct_clients(spark, base).collect()[0][0]
     assert abs(approx - exact) <= 0.05 * exact and (exact >= 100 or approx == exact)
+    metrics = {r.bucket_start: r for r in Q.minute_metrics(spark, base).collect()}
+    sketched = Q.approx_minute_metrics(spark, base).collect()
+    assert len(sketched) == len(metrics)
+    for row in sketched:
+        for estimate, count in zip(row, metrics[row.bucket_start], strict=True):
+            assert estimate == count or (count >= 100 and abs(estimate - count) <= 0.05 * count + 1)
     lengths = sorted(r.session_length for r in Q.sessions(spark, base).collect())
     n = len(lengths)
     for row in Q.approx_session_length_quantiles(spark, base).collect():

@@ -123,6 +123,6 @@ def test_gap_sweep_matches_single_gap_runs(spark):
 
 def test_top_k_keeps_ties(spark):
     rows = [(f"10.3.0.{i}", "1", "B", t, "/") for i in range(12) for t in range(1 if i < 11 else 5)]
-    top = R.top_clients_by_requests(requests_frame(spark, rows), 3).collect()
+    top = R.top_clients_by_requests(R.requests_per_client(requests_frame(spark, rows)), 3).collect()
     ranks = sorted((r.rank, r.requests) for r in top)
     assert ranks[0] == (1, 5) and len(top) == 12 and all(r == (2, 1) for r in ranks[1:])

@@ -159,30 +159,40 @@ def minute_metrics(requests: DataFrame, width: int = BUCKET_SECONDS, approximate
 
     Requests are first reduced to (second, client, backend, balancer) rows
     with GET and other counts, which is what joins to the anchors; the
-    distinct counts then run over that reduced table. ``approximate`` swaps
-    the distinct counts for mergeable HLL sketches (exact while small).
+    distinct counts then run over that reduced table. ``approximate`` keeps
+    HLL sketches per second instead (exact while small), so what is shuffled
+    depends on the log's seconds and not on its clients.
     """
     return metrics_for_anchors(requests, second_anchors(requests, width), approximate)
 
 
 def metrics_for_anchors(requests: DataFrame, anchors: DataFrame, approximate: bool = False) -> DataFrame:
     """Per-bucket metrics of the requests whose second has an anchor in ``anchors`` (ts, bucket_start)."""
+    if approximate:
+        return _sketched_metrics(requests, anchors)
     per_second = requests.groupBy("ts", "client_ip", "backend", "elb").agg(
         F.count_if(F.col("method") == "GET").alias("_gets"), F.count("*").alias("_n")
     )
     rows = per_second.join(anchors, "ts")
-    if approximate:
-        def distinct(*cols):
-            target = cols[0] if len(cols) == 1 else F.concat_ws("\u0000", *cols)
-            return F.hll_sketch_estimate(F.hll_sketch_agg(target, SKETCH_LG_K))
-    else:
-        def distinct(*cols):
-            return F.count_distinct(*cols)
     return rows.groupBy("bucket_start").agg(
-        distinct("client_ip").cast("long").alias("users"),
-        distinct("backend").cast("long").alias("backends"),
-        distinct("client_ip", "backend").cast("long").alias("active_sessions"),
-        distinct("elb").cast("long").alias("elbs"),
+        F.count_distinct("client_ip").cast("long").alias("users"),
+        F.count_distinct("backend").cast("long").alias("backends"),
+        F.count_distinct("client_ip", "backend").cast("long").alias("active_sessions"),
+        F.count_distinct("elb").cast("long").alias("elbs"),
         (F.sum("_n") - F.sum("_gets")).cast("long").alias("posts"),
         F.sum("_gets").cast("long").alias("gets"),
     )
+
+
+def _sketched_metrics(requests: DataFrame, anchors: DataFrame) -> DataFrame:
+    counted = {"users": "client_ip", "backends": "backend", "active_sessions": F.concat_ws("\u0000", "client_ip", "backend"), "elbs": "elb"}
+    per_second = requests.groupBy("ts").agg(
+        *[F.hll_sketch_agg(value, SKETCH_LG_K).alias(name) for name, value in counted.items()],
+        F.count_if(~F.col("method").eqNullSafe("GET")).alias("posts"),
+        F.count_if(F.col("method") == "GET").alias("gets"),
+    )
+    return per_second.join(anchors, "ts").groupBy("bucket_start").agg(
+        *[F.hll_sketch_estimate(F.hll_union_agg(name)).cast("long").alias(name) for name in counted],
+        F.sum("posts").alias("posts"),
+        F.sum("gets").alias("gets"),
+    )

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trafficlens.config import shared_dir
 from trafficlens.operators.common import prefix_sum, top_k_with_ties
 from trafficlens.operators.sessions import SESSION_KEY, session_starts
 
@@ -58,14 +59,16 @@ def session_length_histogram(sessions: DataFrame) -> DataFrame:
 def session_length_cdf(spark: SparkSession, sessions: DataFrame) -> DataFrame:
     """Share of sessions no longer than L for every L in 0..max length.
 
-    The dense range of lengths is generated distributed (``spark.range``);
-    the running count uses chunked prefix sums, not a global window.
+    The sessions are read once, for their histogram. The dense range of lengths
+    is generated distributed (``spark.range``); the running count uses chunked
+    prefix sums, not a global window.
     """
-    stats = sessions.agg(F.max("session_length").alias("m"), F.count("*").alias("n")).first()
+    shared_dir(spark)
+    hist = session_length_histogram(sessions).checkpoint()
+    stats = hist.agg(F.max("session_length").alias("m"), F.sum("sessions").alias("n")).first()
     if stats is None or not stats["n"]:
         return spark.createDataFrame([], "session_length long, cumulative_share double")
     longest, total = int(stats["m"]), int(stats["n"])
-    hist = session_length_histogram(sessions)
     dense = spark.range(0, longest + 1).select(F.col("id").alias("session_length"))
     counted = dense.join(hist, "session_length", "left").fillna(0, ["sessions"])
     running = prefix_sum(counted, "session_length", "sessions", "_cum")
@@ -101,26 +104,36 @@ def sessions_within(sessions: DataFrame, limit: int = 600) -> DataFrame:
 
 
 def session_gap_sweep(requests: DataFrame, gaps: Sequence[int] = GAP_SWEEP) -> DataFrame:
-    """Session count and lengths for several inactivity gaps, in one plan.
+    """Session count and lengths for several inactivity gaps.
 
-    The distinct (key, second) rows are replicated once per gap (an explode
-    of a literal array, not a join) and sessionized with the gap as part of
-    the key, so every gap shares one scan and one sessionization.
+    Requests are sessionized once, at the smallest gap. What that gives are the
+    building blocks of every longer session: a larger gap joins neighbouring
+    ones. All gaps read the same ordered blocks, of which a key has at most one
+    per smallest gap, so even a client that is always there has few.
     """
-    keys = [*SESSION_KEY, "gap_seconds"]
-    seconds = requests.select(*SESSION_KEY, "ts").distinct()
-    swept = seconds.withColumn("gap_seconds", F.explode(F.array(*[F.lit(int(g)).cast("long") for g in gaps])))
-    starts = session_starts(swept, keys, F.col("gap_seconds"))
-    per_session = starts.groupBy(*keys, "session_start").agg(
-        F.greatest(F.max("ts") - F.col("session_start"), F.lit(1)).cast("long").alias("session_length")
-    )
-    agg = per_session.groupBy("gap_seconds").agg(
+    keys = list(SESSION_KEY)
+    starts = session_starts(requests.select(*keys, "ts").distinct(), keys, min(gaps))
+    blocks = starts.groupBy(*keys, F.col("session_start").alias("_start")).agg(F.max("ts").alias("_end"))
+    by_key = Window.partitionBy(*keys).orderBy("_start")
+    blocks = blocks.withColumns(
+        {"_before": F.col("_start") - F.lag("_end").over(by_key), "_after": F.lead("_start").over(by_key) - F.col("_end")}
+    )
+    so_far = by_key.rowsBetween(Window.unboundedPreceding, 0)
+
+    def closed(gap: int) -> Column:
+        """The length of the session that ends with a block; null where it goes on."""
+        opens, closes = (F.col(pause).isNull() | (F.col(pause) >= gap) for pause in ("_before", "_after"))
+        start = F.last(F.when(opens, F.col("_start")), ignorenulls=True).over(so_far)
+        length = F.greatest(F.col("_end") - start, F.lit(1)).cast("long")
+        return F.struct(F.lit(int(gap)).cast("long").alias("gap_seconds"), F.when(closes, length).alias("session_length"))
+
+    ended = blocks.select(F.array(*map(closed, gaps)).alias("_closed")).select(F.inline("_closed")).where("session_length IS NOT NULL")
+    return ended.groupBy("gap_seconds").agg(
         F.count("*").alias("sessions"),
         F.avg("session_length").cast("double").alias("avg_session_length"),
         F.max("session_length").cast("long").alias("max_session_length"),
         F.avg(F.when(F.col("session_length") <= 600, 1.0).otherwise(0.0)).alias("share_within_600"),
     )
-    return agg
 
 
 def client_session_summary(requests: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -169,9 +182,13 @@ def backend_session_summary(requests: DataFrame, sessions: DataFrame) -> DataFra
     )
 
 
-def top_clients_by_requests(requests: DataFrame, k: int = 10) -> DataFrame:
-    counts = requests.groupBy("client_ip").agg(F.count("*").alias("requests"))
-    total = requests.agg(F.count("*")).scalar()
+def requests_per_client(requests: DataFrame) -> DataFrame:
+    return requests.groupBy("client_ip").agg(F.count("*").alias("requests"))
+
+
+def top_clients_by_requests(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The clients with the most requests and their share of all, from the counts of ``requests_per_client``."""
+    total = counts.agg(F.sum("requests")).scalar()
     top = top_k_with_ties(counts, "requests", k)
     return top.select("client_ip", "requests", "rank", (F.col("requests") / total).alias("share"))
 

@@ -74,7 +74,7 @@ def approx_distinct_clients(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def client_requests_in_range(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.client_requests_in_range(T.requests(spark, base_dir, ("client_ip", "url", "ts")), RANGE_LO, RANGE_HI)
+    return Q.client_requests_in_range(T.parsed_requests(spark, base_dir), RANGE_LO, RANGE_HI)
 
 
 def requests_by_client(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -167,7 +167,7 @@ def backend_session_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_clients_by_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.top_clients_by_requests(T.requests(spark, base_dir, ("client_ip",)), 10)
+    return R.top_clients_by_requests(T.stored(R.requests_per_client(T.parsed_requests(spark, base_dir)), "client-counts"), 10)
 
 
 def top_clients_by_session_time(spark: SparkSession, base_dir: str) -> DataFrame:
