@@ -61,6 +61,22 @@ def test_pruned_search_equals_brute_force(spark, monkeypatch, spread):
     assert sum(verified) < len(q) * len(x) * 0.8
 
 
+def test_tiles_in_separate_partitions_meet(spark, monkeypatch):
+    monkeypatch.setattr(H, "BUCKETS", (64, 128))
+    monkeypatch.setattr(H, "ROWS_PER_TILE", 100)
+    monkeypatch.setattr(H, "ANCHORS_PER_TILE", 10)
+    rows = clustered(600, 3, 30)
+    frame = spark.createDataFrame(rows, "vec_id long, label long, vector array<long>")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        got = sorted(map(tuple, H.mine_hard_negatives(frame, F.col("vec_id") % 20 == 0).collect()))
+    finally:
+        spark.conf.set(setting, before)
+    assert got == brute_force(rows, set(range(0, 600, 20)))
+
+
 def test_ties_repeated_rows_nulls_and_odd_vectors(spark):
     odd = [(1, 0, [3, 4]), (2, 0, [3, 4]), (3, 0, [3, 4]), (4, 1, [2, 3]), (5, 1, [2, 3]), (6, 1, [0, 0]), (7, 2, [-3, -4]), (8, 1, [1]), (9, 2, [])]
     lost = [(None, 0, [1, 1]), (10, None, [1, 1]), (11, 0, None), (12, 1, [None, 2])]

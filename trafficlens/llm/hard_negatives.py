@@ -237,7 +237,8 @@ def mine_hard_negatives(
 
     def dealt(df: DataFrame, own: str, own_tiles: int, other: str, other_tiles: int) -> DataFrame:
         """Each row's own place, repeated for all tiles that it has to meet."""
-        placed = df.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_tiles)))
+        # Both places are of one type on both sides: equal numbers of different types hash to different partitions.
+        placed = df.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_tiles)).cast("int"))
         return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_tiles - 1))))
 
     def meet(anchors: DataFrame, find: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
