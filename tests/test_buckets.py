@@ -2,6 +2,7 @@ import random
 
 from frames import requests_frame
 
+from trafficlens.operators import buckets
 from trafficlens.operators.buckets import minute_buckets, minute_metrics
 from trafficlens.operators.features import last_bucket_features, load_features, next_minute_load
 
@@ -75,3 +76,14 @@ def test_approximate_metrics_are_exact_when_small(spark):
     exact = sorted(tuple(r) for r in minute_metrics(df).collect())
     approx = sorted(tuple(r) for r in minute_metrics(df, approximate=True).collect())
     assert exact == approx
+
+
+def test_tasks_that_count_requests_grow_with_the_log(spark, monkeypatch):
+    rows = [(i * 20, "a", f"10.0.0.{i % 7}", "b", "GET") for i in range(90)]
+    df = spark.createDataFrame(rows, "ts long, elb string, client_ip string, backend string, method string")
+    expected = sorted(tuple(r) for r in minute_metrics(df).collect())
+    monkeypatch.setattr(buckets, "REQUESTS_PER_TASK", 2)
+    metrics = minute_metrics(df)
+    plan = metrics._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [ts#" in plan and ", 45" in plan
+    assert sorted(tuple(r) for r in metrics.collect()) == expected
