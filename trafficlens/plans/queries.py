@@ -74,7 +74,7 @@ def approx_distinct_clients(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def client_requests_in_range(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.client_requests_in_range(T.parsed_requests(spark, base_dir), RANGE_LO, RANGE_HI)
+    return Q.client_requests_in_range(T.requests(spark, base_dir, ("ts", "client_ip", "url")), RANGE_LO, RANGE_HI)
 
 
 def requests_by_client(spark: SparkSession, base_dir: str) -> DataFrame:
