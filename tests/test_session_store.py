@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trafficlens.config import new_output_dir
 from trafficlens.operators.requests import parse_access_log
-from trafficlens.operators.sessions import sessions
+from trafficlens.operators.sessions import in_slots, session_bounds, sessions
 from trafficlens.plans import session_store as S
 from trafficlens.sources.logs import LOG_LINES_SCHEMA
 
@@ -44,3 +44,12 @@ def test_every_merge_equals_a_recomputation(spark):
     merges = sorted(map(str, S.read_merges(spark, store).collect()))
     S.merge_landed(landed, date, store)
     assert rows(S.read_sessions(spark, store)) == want and sorted(map(str, S.read_merges(spark, store).collect())) == merges
+
+
+def test_requests_are_moved_once_to_count_slots_and_urls(spark):
+    made = [("1.1.1.1", "b", str(i % 7), i * 60, f"/{i % 5}") for i in range(300)]
+    requests = spark.createDataFrame(made, "client_ip string, backend string, client_port string, ts long, url string")
+    bounds, visits = session_bounds(in_slots(requests))
+    plan = visits._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert [tuple(r) for r in bounds.collect()] == [("1.1.1.1", "b", 0, 299 * 60, "0")] and visits.count() == 10 * 5

@@ -116,32 +116,45 @@ def sessions(requests: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     return sessions_from_sessionized(sessionize(requests, SESSION_KEY, gap))
 
 
-def session_bounds(requests: DataFrame, gap: int = SESSION_GAP) -> tuple[DataFrame, DataFrame]:
-    """What is needed to merge these requests into other ones later.
+def in_slots(requests: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Requests dealt by (key, slot of ``gap`` seconds), with a 128-bit digest in place of the URL.
 
-    The bounds of their sessions (keys, ``start_ts, end_ts, client_port``) and
-    the distinct URLs of each (keys, ``ts`` of the session's start, ``url_key``,
-    ``day``). A URL's key is a digest of 128 bits.
+    Requests of one slot are less than ``gap`` apart and so share a session. A
+    key has few slots, and a busy client is spread over all of its own.
     """
-    placed = sessionize(requests, SESSION_KEY, gap)
-    bounds = placed.groupBy(*SESSION_KEY, F.col("session_start").alias("start_ts")).agg(
-        F.max("ts").alias("end_ts"), F.min(F.when(F.col("ts") == F.col("session_start"), F.col("client_port"))).alias("client_port")
-    )
-    visits = placed.select(*SESSION_KEY, F.col("session_start").alias("ts"), F.md5("url").alias("url_key")).distinct()
-    return bounds, visits.withColumn("day", F.floor(F.col("ts") / DAY))
+    rows = _not_null(requests, [*SESSION_KEY, "ts"])
+    url_key = F.unhex(F.md5("url")).alias("url_key")
+    return rows.select(*SESSION_KEY, "client_port", "ts", url_key, F.floor(F.col("ts") / gap).alias("slot")).repartition(*SESSION_KEY, "slot")
+
 
+def session_bounds(slotted: DataFrame, gap: int = SESSION_GAP) -> tuple[DataFrame, DataFrame]:
+    """What is needed to merge these requests (of ``in_slots``) into other ones later.
 
-def sessions_of_bounds(bounds: DataFrame, visits: DataFrame) -> DataFrame:
+    The bounds of their sessions (keys, ``start_ts, end_ts, client_port``) and
+    the distinct URLs of each slot (keys, ``slot, url_key, day``).
+    """
+    first = F.min(F.struct("ts", "client_port")).alias("first")
+    slots = slotted.groupBy(*SESSION_KEY, "slot").agg(first, F.max("ts").alias("last"))
+    by_key = Window.partitionBy(*SESSION_KEY).orderBy("slot")
+    before = F.lag("last").over(by_key)
+    opens = F.when(before.isNull() | (F.col("first.ts") - before >= gap), F.col("first.ts"))
+    placed = slots.withColumn("_opens", opens).withColumn("start_ts", F.max("_opens").over(by_key))
+    port = F.min(F.when(F.col("_opens").isNotNull(), F.col("first.client_port"))).alias("client_port")
+    bounds = placed.groupBy(*SESSION_KEY, "start_ts").agg(F.max("last").alias("end_ts"), port)
+    visits = slotted.select(*SESSION_KEY, "slot", "url_key").distinct()
+    return bounds, visits.withColumn("day", F.floor(F.col("slot") * gap / DAY))
+
+
+def sessions_of_bounds(bounds: DataFrame, visits: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Rows of the sessions table, with ``end_ts``, for given bounds and the visits around them.
 
-    Both meet day by day, so a client that never pauses is spread over its days,
-    and only the days between the bounds are read.
+    Both meet slot by slot, so a client that never pauses is spread over its
+    slots, and only the days between the bounds are read.
     """
-    days = F.sequence(F.floor(F.col("start_ts") / DAY), F.floor(F.col("end_ts") / DAY))
-    wanted = bounds.withColumn("day", F.explode(days))
-    first, last = wanted.agg(F.min("day"), F.max("day")).first()
-    visits = visits.where(F.lit(False) if first is None else F.col("day").between(first, last))
-    found = wanted.join(visits, [*SESSION_KEY, "day"]).where(F.col("ts").between(F.col("start_ts"), F.col("end_ts")))
-    return found.groupBy(*SESSION_KEY, "client_port", "start_ts", "end_ts").agg(F.count_distinct("url_key").alias("url_hits")).select(
-        *SESSION_KEY, "client_port", "start_ts", F.greatest(F.col("end_ts") - F.col("start_ts"), F.lit(1)).alias("session_length"), "url_hits", "end_ts"
-    )
+    first, last = bounds.agg(F.min("start_ts"), F.max("end_ts")).first()
+    days = F.lit(False) if first is None else F.col("day").between(first // gap * gap // DAY, last // DAY)
+    slots = F.sequence(F.floor(F.col("start_ts") / gap), F.floor(F.col("end_ts") / gap))
+    found = bounds.withColumn("slot", F.explode(slots)).join(visits.where(days).drop("day"), [*SESSION_KEY, "slot"])
+    hits = found.groupBy(*SESSION_KEY, "client_port", "start_ts", "end_ts").agg(F.count_distinct("url_key").alias("url_hits"))
+    length = F.greatest(F.col("end_ts") - F.col("start_ts"), F.lit(1)).alias("session_length")
+    return hits.select(*SESSION_KEY, "client_port", "start_ts", length, "url_hits", "end_ts")
