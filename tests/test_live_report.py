@@ -1,6 +1,7 @@
 """The live session report equals the batch report whatever the order, repetition and interruption of files."""
 
 import datetime as dt
+import os
 import random
 
 import pytest
@@ -51,6 +52,8 @@ def test_sessions_wait_until_final_and_late_requests_correct_them(spark):
     drain(spark, folder, out)
     want = [("1.1.1.1", backend, "3", DAY0.timestamp() - 600, 1600, 2), ("1.1.1.1", backend, "9", DAY0.timestamp() + 5 * hour, 1, 1)]
     assert rows(L.read_published(spark, out)) == want
+    # Sessions are kept in tables; no client is handled by a function of its own.
+    assert not os.path.exists(f"{out.removeprefix('file:')}/_checkpoint/state")
     report = spark.read.parquet(f"{out}/report").orderBy("epoch").collect()[-1]
     assert (report.sessions, report.avg_session_length, report.max_session_length, report.most_engaged_clients) == (2, 800.5, 1600, ["1.1.1.1:3"])
 

@@ -6,15 +6,15 @@ landing time is that much and one session gap past its end. A request that lands
 later still counts; the sessions that it changes are withdrawn and published
 anew.
 
-Each (client, backend) keeps only the bounds of its sessions as streaming state,
-with a timer for the next one that becomes final. URLs go to the ``visits``
-table and are counted once, when their session is published. So a batch costs
-what it brings and what it publishes, however long a client stays.
+Every batch is merged into a stored sessions table (``session_store``), whose log
+of sessions that came and went tells what to publish. So a batch costs what it
+brings and what it touches, however long a client stays.
 
 Tables under the output folder, each with one part per batch, which a repeated
 batch replaces:
 
-- ``visits``: distinct URLs per stretch of requests, by date
+- ``store``: all sessions so far, those held back included
+- ``until``: the end up to which sessions are final, as of that batch
 - ``changes``: published sessions (``n`` = 1) and withdrawn ones (``n`` = -1)
 - ``lengths``: number of published sessions of each length, as of that batch
 - ``report``: the one-row session report as of that batch
@@ -22,109 +22,21 @@ batch replaces:
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from trafficlens.functions.parsing import is_valid_line, parsed_columns
 from trafficlens.operators.reports import avg_url_hits_by_ip, session_length_cdf, session_summary_row
-from trafficlens.operators.sessions import DAY, SESSION_GAP, SESSION_KEY, sessions_of_bounds
+from trafficlens.operators.sessions import DAY, SESSION_GAP
+from trafficlens.plans import session_store as S
 from trafficlens.sources.logs import LOG_LINES_SCHEMA
 
 LATE_HOURS = 24
 
-# Spark drops rows that are older than the watermark. Files may be read in any order, so the
-# watermark trails the newest landing time by ten years, and the horizon adds the difference back.
-TRAIL_DAYS = 3650
-
-STATE = "starts array<long>, ends array<long>, ports array<string>, published array<boolean>"
-EVENTS = "client_ip string, backend string, event string, ts long, end_ts long, client_port string, url_key string"
-VISITS = "client_ip string, backend string, ts long, url_key string, epoch long, day long"
 CHANGES = "client_ip string, backend string, client_port string, start_ts long, session_length long, url_hits long, n int, epoch long"
-SESSION = ["client_ip", "backend", "client_port", "start_ts", "session_length", "url_hits"]
-VISIT, PUBLISH, WITHDRAW = "visit", "publish", "withdraw"
-
-
-@dataclass
-class Bounds:
-    """Sessions of one key in order of time."""
-
-    starts: np.ndarray
-    ends: np.ndarray
-    ports: np.ndarray
-    published: np.ndarray
-
-    @classmethod
-    def of(cls, starts: Iterable, ends: Iterable, ports: Iterable, published: Iterable) -> Bounds:
-        return cls(np.array(list(starts), np.int64), np.array(list(ends), np.int64), np.array(list(ports), object), np.array(list(published), bool))
-
-    def merged(self, other: Bounds, gap: int) -> Bounds:
-        """Both as one set of sessions. What nothing was added to stays published."""
-        starts, ends, ports, published = (np.r_[a, b] for a, b in zip(vars(self).values(), vars(other).values()))
-        order = np.lexsort((ports.astype(str), starts))
-        starts, ends, ports, published = starts[order], ends[order], ports[order], published[order]
-        if not len(starts):
-            return self
-        reach = np.maximum.accumulate(ends)
-        first = np.flatnonzero(np.r_[True, starts[1:] - reach[:-1] >= gap])
-        alone = np.diff(np.r_[first, len(starts)]) == 1
-        return Bounds(starts[first], np.maximum.reduceat(ends, first), ports[first], published[first] & alone)
-
-
-def _stretches(rows: pd.DataFrame, gap: int) -> tuple[Bounds, pd.DataFrame]:
-    """The sessions that some requests of one key form by themselves, and the distinct URLs of each."""
-    rows = rows.sort_values(["ts", "client_port"])
-    ts = rows["ts"].to_numpy()
-    opens = np.r_[True, np.diff(ts) >= gap]
-    first = np.flatnonzero(opens)
-    last = np.r_[first[1:], len(ts)] - 1
-    bounds = Bounds(ts[first], ts[last], rows["client_port"].to_numpy(object)[first], np.zeros(len(first), bool))
-    urls = pd.DataFrame({"ts": ts[first][np.cumsum(opens) - 1], "url_key": rows["url_key"].to_numpy()}).drop_duplicates()
-    return bounds, urls
-
-
-def session_keeper(gap: int = SESSION_GAP, late_hours: int = LATE_HOURS):
-    """The state function: merges a key's new requests into its sessions and publishes those that are final."""
-    shift = TRAIL_DAYS * DAY - late_hours * 3600
-
-    def keep(key: tuple[str, str], chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = Bounds.of(*state.get) if state.exists else Bounds.of([], [], [], [])
-        now, out = before, []
-
-        def tell(event: str, ts: Iterable, end_ts: Iterable | int = 0, client_port: Iterable | str = "", url_key: Iterable | str = "") -> None:
-            rows = {"event": event, "ts": ts, "end_ts": end_ts, "client_port": client_port, "url_key": url_key}
-            out.append(pd.DataFrame({"client_ip": key[0], "backend": key[1], **rows}))
-
-        if not state.hasTimedOut:
-            for chunk in chunks:
-                if len(chunk):
-                    new, urls = _stretches(chunk, gap)
-                    now = now.merged(new, gap)
-                    tell(VISIT, ts=urls["ts"], url_key=urls["url_key"])
-        withdrawn = before.starts[before.published & ~np.isin(before.starts, now.starts[now.published])]
-        if len(withdrawn):
-            tell(WITHDRAW, ts=withdrawn)
-        horizon = state.getCurrentWatermarkMs() // 1000 + shift
-        final = ~now.published & (now.ends + gap <= horizon)
-        if final.any():
-            tell(PUBLISH, ts=now.starts[final], end_ts=now.ends[final], client_port=now.ports[final])
-        published = now.published | final
-        state.update((now.starts.tolist(), now.ends.tolist(), now.ports.tolist(), published.tolist()))
-        if not published.all():
-            state.setTimeoutTimestamp(int(now.ends[~published].min() + gap - shift) * 1000)
-        yield from out
-
-    return keep
-
-
-def _with_url_hits(spark: SparkSession, out_dir: str, bounds: DataFrame) -> DataFrame:
-    return sessions_of_bounds(bounds, spark.read.schema(VISITS).parquet(f"{out_dir}/visits")).select(*SESSION)
+SESSION = S.SESSION
 
 
 def _net(changes: DataFrame) -> DataFrame:
@@ -137,21 +49,26 @@ def read_published(spark: SparkSession, out_dir: str) -> DataFrame:
     return _net(spark.read.schema(CHANGES).parquet(f"{out_dir}/changes"))
 
 
-def _update(events: DataFrame, epoch: int, out_dir: str) -> None:
-    """Store one batch of the keeper's events and the report as of now."""
-    spark, part = events.sparkSession, f"epoch={epoch}"
-    events = events.persist()
-    visits = events.where(F.col("event") == VISIT).select(*SESSION_KEY, "ts", "url_key", F.floor(F.col("ts") / DAY).alias("day"))
-    visits.repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{out_dir}/visits/{part}")
-
-    final = events.where(F.col("event") == PUBLISH).select(*SESSION_KEY, "client_port", F.col("ts").alias("start_ts"), "end_ts")
-    changes = _with_url_hits(spark, out_dir, final).withColumn("n", F.lit(1))
-    withdrawn = events.where(F.col("event") == WITHDRAW).select(*SESSION_KEY, F.col("ts").alias("start_ts"))
-    if epoch and not withdrawn.isEmpty():
-        earlier = _net(spark.read.schema(CHANGES).parquet(f"{out_dir}/changes").where(F.col("epoch") < epoch))
-        changes = changes.unionByName(earlier.join(withdrawn, [*SESSION_KEY, "start_ts"], "left_semi").withColumn("n", F.lit(-1)))
+def _final_until(lines: DataFrame, epoch: int, out_dir: str, margin: int) -> tuple[int, int]:
+    """The end up to which sessions are final, before this batch and after it. Kept for the next one."""
+    spark = lines.sparkSession
+    before = spark.read.parquet(f"{out_dir}/until/epoch={epoch - 1}").first().until if epoch else 0
+    newest = lines.agg(F.max(F.unix_seconds("ingest_ts"))).first()[0]
+    until = max(before, (newest or 0) - margin)
+    spark.createDataFrame([(until,)], "until long").coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/until/epoch={epoch}")
+    return before, until
+
+
+def _update(lines: DataFrame, epoch: int, out_dir: str, gap: int, late_hours: int) -> None:
+    """Merge one batch of landed lines, publish what became final, and store the report as of now."""
+    spark, part, store = lines.sparkSession, f"epoch={epoch}", f"{out_dir}/store"
+    before, until = _final_until(lines, epoch, out_dir, late_hours * 3600 + gap)
+    S.merge_requests(S.requests_of(lines), epoch, store, gap)
+    log = S.read_log(spark, store).where(F.col("merge") <= epoch)
+    corrected = log.where((F.col("merge") == epoch) & (F.col("end_ts") <= before)).select(*SESSION, "n")
+    ended = (F.col("end_day") >= before // DAY) & (F.col("end_ts") > before) & (F.col("end_ts") <= until)
+    changes = corrected.unionByName(S.net(log.where(ended)).select(*SESSION, F.lit(1).alias("n")))
     changes.write.mode("overwrite").parquet(f"{out_dir}/changes/{part}")
-    events.unpersist()
 
     lengths = spark.read.schema(CHANGES).parquet(f"{out_dir}/changes/{part}").select("session_length", F.col("n").cast("long"))
     if epoch:
@@ -180,14 +97,9 @@ def start(
     reader = spark.readStream.schema(LOG_LINES_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    line = F.col("line")
-    requests = reader.parquet(landing).where(is_valid_line(line)).select(*parsed_columns(line), "ingest_ts")
-    rows = requests.select(*SESSION_KEY, "ts", "client_port", F.md5("url").alias("url_key"), "ingest_ts")
-    kept = rows.withWatermark("ingest_ts", f"{TRAIL_DAYS} days").groupBy(*SESSION_KEY).applyInPandasWithState(
-        session_keeper(gap, late_hours), EVENTS, STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
     return (
-        kept.writeStream.foreachBatch(lambda events, epoch: _update(events, epoch, out_dir))
+        reader.parquet(landing)
+        .writeStream.foreachBatch(lambda lines, epoch: _update(lines, epoch, out_dir, gap, late_hours))
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -203,16 +115,12 @@ class FinalReport:
 
 
 def finish(spark: SparkSession, out_dir: str, final_dir: str) -> FinalReport:
-    """The full report once the input has ended: published sessions and those that the state still holds back.
+    """The full report once the input has ended: published sessions and those still held back.
 
     Writes the sessions, the mean URL hits per IP and the length distribution to
-    ``final_dir``. The stream's own tables and state stay as they are, so it can go on.
+    ``final_dir``. The stream's own tables stay as they are, so it can go on.
     """
-    state = spark.read.format("statestore").load(f"{out_dir}/_checkpoint").select("key.*", "value.groupState.*")
-    held = state.select(*SESSION_KEY, F.explode(F.arrays_zip("starts", "ends", "ports", "published")).alias("s")).where("NOT s.published")
-    bounds = held.select(*SESSION_KEY, F.col("s.ports").alias("client_port"), F.col("s.starts").alias("start_ts"), F.col("s.ends").alias("end_ts"))
-    everything = read_published(spark, out_dir).unionByName(_with_url_hits(spark, out_dir, bounds))
-    everything.write.mode("overwrite").parquet(f"{final_dir}/sessions")
+    S.read_sessions(spark, f"{out_dir}/store").write.mode("overwrite").parquet(f"{final_dir}/sessions")
     sessions = spark.read.parquet(f"{final_dir}/sessions")
     avg_url_hits_by_ip(sessions).write.mode("overwrite").parquet(f"{final_dir}/avg_url_hits_by_ip")
     session_length_cdf(spark, sessions).write.mode("overwrite").parquet(f"{final_dir}/session_length_cdf")
