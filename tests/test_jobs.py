@@ -8,8 +8,8 @@ from frames import requests_frame
 from trafficlens.operators.buckets import minute_metrics
 from trafficlens.operators.requests import parse_access_log
 from trafficlens.operators.reports import client_port_churn
-from trafficlens.operators.sessions import sessionize
-from trafficlens.plans import jobs, queries
+from trafficlens.operators.sessions import sessionize, sessions
+from trafficlens.plans import jobs, queries, session_store
 from trafficlens.sources.logs import LOG_LINES_SCHEMA
 from trafficlens.streaming import jobs as streams
 
@@ -42,6 +42,18 @@ def test_stream_clears_buckets_that_late_requests_remove(spark, tmp_path):
         assert sorted(streams.read_output(spark, out, expected.columns).collect()) == sorted(expected.collect())
 
 
+def test_sessions_stream_touches_only_sessions_that_a_batch_changes(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    waves = [[line_at(10), line_at(9000)], [line_at(9100)]]
+    for wave, lines in enumerate(waves):
+        landed(spark, lines, name=f"f{wave}").coalesce(1).write.mode("append").parquet(landing)
+        run(streams.sessions_stream(spark, landing, out))
+    expected = sessions(parse_access_log(landed(spark, sum(waves, []))))
+    assert sorted(streams.read_sessions(spark, out).collect()) == sorted(expected.collect())
+    second = session_store.read_log(spark, f"{out}/output").where("merge = 1").collect()
+    assert sorted((r.n, r.session_length) for r in second) == [(-1, 1), (1, 100)]
+
+
 def test_stream_keeps_one_reject_and_request_of_a_file_landed_twice(spark, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     for day in (0, 1):

@@ -9,10 +9,10 @@ landing order) and handles each micro-batch in ``foreachBatch``:
    retry, or a replayed batch after a restart never writes a request twice.
    Invalid lines go to a rejects table keyed by (source_file, line_no).
 2. **Maintain.** A derived table is recomputed only where the batch can
-   change it, from the request store, and written with dynamic partition
-   overwrite: clock minutes by hour, sessions and profiles by a hash bucket
-   of their key, anchored buckets by day (plus the days whose chain entry
-   moved).
+   change it. Sessions are merged into a stored table (``session_store``).
+   The others are written with dynamic partition overwrite: clock minutes by
+   hour, profiles by a hash bucket of the client,
+   anchored buckets by day (plus the days whose chain entry moved).
 
 The checkpoint records which files were consumed; ingest is idempotent and
 derived partitions are recomputed from the store, so a job stopped at any
@@ -35,6 +35,7 @@ from trafficlens.operators import buckets as B
 from trafficlens.operators.geo import ip_profiles
 from trafficlens.operators.reports import ip_session_stats
 from trafficlens.operators.sessions import sessions as sessions_of
+from trafficlens.plans import session_store
 from trafficlens.sources.logs import LOG_LINES_SCHEMA, REQUEST_COLUMNS, REQUESTS_SCHEMA
 
 KEY_BUCKETS = 64
@@ -145,13 +146,13 @@ def start(
     store_path: str,
     rejects_path: str,
     checkpoint: str,
-    maintain: Callable[[DataFrame, DataFrame], None] | None = None,
+    maintain: Callable[[DataFrame, DataFrame, int], None] | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start a stream over ``landing`` that ingests every batch and then runs ``maintain``.
 
-    ``maintain(batch_requests, store)`` gets the batch's valid requests and
-    the whole request store. The query processes the files available now
+    ``maintain(batch_requests, store, epoch_id)`` gets the batch's valid requests,
+    the whole request store and the batch's number, which a repeated batch keeps. The query processes the files available now
     (in several batches when ``max_files_per_trigger`` is set) and stops;
     run it again later to pick up newly landed files from the checkpoint.
     """
@@ -165,7 +166,7 @@ def start(
     def handle(batch: DataFrame, epoch_id: int) -> None:
         parsed = ingest_batch(batch, store_path, rejects_path)
         if maintain is not None:
-            maintain(parsed, read_store(batch.sparkSession, store_path))
+            maintain(parsed, read_store(batch.sparkSession, store_path), epoch_id)
         parsed.unpersist()
 
     return (
@@ -179,10 +180,10 @@ def start(
 # --- derived tables -----------------------------------------------------------------------------
 
 
-def clock_minute_maintainer(out_path: str) -> Callable[[DataFrame, DataFrame], None]:
+def clock_minute_maintainer(out_path: str) -> Callable[[DataFrame, DataFrame, int], None]:
     """Per clock minute: requests, gets, posts and distinct clients, partitioned by hour."""
 
-    def maintain(batch: DataFrame, store: DataFrame) -> None:
+    def maintain(batch: DataFrame, store: DataFrame, epoch_id: int) -> None:
         touched = batch.select(F.floor(F.col("ts") / 3600).alias("hour"), "request_date").distinct().collect()
         if not touched:
             return
@@ -205,24 +206,19 @@ def _key_bucket(*cols: str) -> F.Column:
     return F.pmod(F.xxhash64(*cols), F.lit(KEY_BUCKETS)).cast("int")
 
 
-def sessions_maintainer(out_path: str) -> Callable[[DataFrame, DataFrame], None]:
-    """Sessions of every (client_ip, backend) key in the hash buckets the batch touched."""
+def sessions_maintainer(out_path: str) -> Callable[[DataFrame, DataFrame, int], None]:
+    """The stored sessions table, into which every batch is merged."""
 
-    def maintain(batch: DataFrame, store: DataFrame) -> None:
-        buckets = [r[0] for r in batch.select(_key_bucket("client_ip", "backend")).distinct().collect()]
-        if not buckets:
-            return
-        rows = store.where(_key_bucket("client_ip", "backend").isin(buckets)).select(*REQUEST_COLUMNS)
-        recomputed = sessions_of(rows).withColumn("key_bucket", _key_bucket("client_ip", "backend"))
-        _overwrite_partitions(recomputed, out_path, "key_bucket")
+    def maintain(batch: DataFrame, store: DataFrame, epoch_id: int) -> None:
+        session_store.merge_requests(batch, epoch_id, out_path)
 
     return maintain
 
 
-def profiles_maintainer(out_path: str, ranges: DataFrame) -> Callable[[DataFrame, DataFrame], None]:
+def profiles_maintainer(out_path: str, ranges: DataFrame) -> Callable[[DataFrame, DataFrame, int], None]:
     """Profiles of every client IP in the hash buckets the batch touched, from all its sessions."""
 
-    def maintain(batch: DataFrame, store: DataFrame) -> None:
+    def maintain(batch: DataFrame, store: DataFrame, epoch_id: int) -> None:
         buckets = [r[0] for r in batch.select(_key_bucket("client_ip")).distinct().collect()]
         if not buckets:
             return
@@ -233,7 +229,7 @@ def profiles_maintainer(out_path: str, ranges: DataFrame) -> Callable[[DataFrame
     return maintain
 
 
-def anchored_metrics_maintainer(state_path: str, out_path: str) -> Callable[[DataFrame, DataFrame], None]:
+def anchored_metrics_maintainer(state_path: str, out_path: str) -> Callable[[DataFrame, DataFrame, int], None]:
     """Anchored-bucket metrics, recomputed for the days a batch changes.
 
     State: the per-day exit offsets (``<state>/exits``, one partition per
@@ -245,7 +241,7 @@ def anchored_metrics_maintainer(state_path: str, out_path: str) -> Callable[[Dat
     """
     exits_path, entries_path = f"{state_path}/exits", f"{state_path}/entries"
 
-    def maintain(batch: DataFrame, store: DataFrame) -> None:
+    def maintain(batch: DataFrame, store: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         touched_rows = batch.select(
             F.floor(F.col("ts") / B.DAY).alias("d1"), F.floor((F.col("ts") - B.BUCKET_SECONDS) / B.DAY).alias("d0")
@@ -336,6 +332,11 @@ def read_ingested(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFra
     return requests, rejects
 
 
+def read_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The sessions table of a sessions stream."""
+    return session_store.read_sessions(spark, _paths(out_dir)["output"])
+
+
 def read_output(spark: SparkSession, out_dir: str, columns: list[str]) -> DataFrame:
     """The maintained table of a stream, without its partition column and rows that only mark a partition."""
     return spark.read.parquet(_paths(out_dir)["output"]).select(*columns).dropna("all")
