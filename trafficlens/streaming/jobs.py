@@ -11,7 +11,7 @@ landing order) and handles each micro-batch in ``foreachBatch``:
 2. **Maintain.** A derived table is recomputed only where the batch can
    change it. Sessions are merged into a stored table (``session_store``).
    The others are written with dynamic partition overwrite: clock minutes by
-   hour, profiles by a hash bucket of the client,
+   hour, profiles by a hash bucket of the client, from the stored sessions,
    anchored buckets by day (plus the days whose chain entry moved).
 
 The checkpoint records which files were consumed; ingest is idempotent and
@@ -34,7 +34,6 @@ from trafficlens.functions.parsing import is_valid_line, parsed_columns, rejecti
 from trafficlens.operators import buckets as B
 from trafficlens.operators.geo import ip_profiles
 from trafficlens.operators.reports import ip_session_stats
-from trafficlens.operators.sessions import sessions as sessions_of
 from trafficlens.plans import session_store
 from trafficlens.sources.logs import LOG_LINES_SCHEMA, REQUEST_COLUMNS, REQUESTS_SCHEMA
 
@@ -215,15 +214,16 @@ def sessions_maintainer(out_path: str) -> Callable[[DataFrame, DataFrame, int],
     return maintain
 
 
-def profiles_maintainer(out_path: str, ranges: DataFrame) -> Callable[[DataFrame, DataFrame, int], None]:
-    """Profiles of every client IP in the hash buckets the batch touched, from all its sessions."""
+def profiles_maintainer(sessions_path: str, out_path: str, ranges: DataFrame) -> Callable[[DataFrame, DataFrame, int], None]:
+    """Profiles of every client IP in the hash buckets the batch touched, from all its stored sessions."""
 
     def maintain(batch: DataFrame, store: DataFrame, epoch_id: int) -> None:
+        session_store.merge_requests(batch, epoch_id, sessions_path)
         buckets = [r[0] for r in batch.select(_key_bucket("client_ip")).distinct().collect()]
         if not buckets:
             return
-        rows = store.where(_key_bucket("client_ip").isin(buckets)).select(*REQUEST_COLUMNS)
-        profiles = ip_profiles(ip_session_stats(sessions_of(rows)), ranges)
+        rows = session_store.read_sessions(batch.sparkSession, sessions_path).where(_key_bucket("client_ip").isin(buckets))
+        profiles = ip_profiles(ip_session_stats(rows), ranges)
         _overwrite_partitions(profiles.withColumn("client_bucket", _key_bucket("client_ip")), out_path, "client_bucket")
 
     return maintain
@@ -320,7 +320,7 @@ def profiles_stream(
     spark: SparkSession, landing: str, out_dir: str, ranges: DataFrame, max_files: int | None = None
 ) -> StreamingQuery:
     p = _paths(out_dir)
-    maintain = profiles_maintainer(p["output"], ranges)
+    maintain = profiles_maintainer(f"{p['state']}/sessions", p["output"], ranges)
     return start(spark, landing, p["store"], p["rejects"], p["checkpoint"], maintain, max_files)
 
 
