@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from trafficlens.operators import requests
 from trafficlens.operators.requests import hourly_backend_errors, log_file_inventory, parse_access_log, rejected_log_lines
 from trafficlens.sources.logs import LOG_LINES_SCHEMA, log_lines
 
@@ -94,3 +95,12 @@ def test_hourly_backend_errors(spark):
 def test_file_names_of_another_form_are_listed(spark):
     row = log_file_inventory(landed(spark, LINES, file="copy of a log")).collect()[0]
     assert row.interval_end is None and row.lines == len(LINES)
+
+
+def test_tasks_that_find_repeated_lines_grow_with_the_log(spark, monkeypatch):
+    df = landed(spark, LINES)
+    expected = sorted(tuple(r) for r in parse_access_log(df).collect())
+    monkeypatch.setattr(requests, "LINES_PER_TASK", 0.1)
+    parsed = parse_access_log(df)
+    assert f", {len(LINES) * 10}" in parsed._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[1]
+    assert sorted(tuple(r) for r in parsed.collect()) == expected

@@ -25,19 +25,19 @@ uses pandas, on bounded per-day groups.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trafficlens.operators.common import dealt
+
 BUCKET_SECONDS = 60
 DAY = 86400
 # HLL sketch size (2^14 buckets): about 0.8% relative error, exact coupon lists while small.
 SKETCH_LG_K = 14
 # About how many requests one task counts at once.
-REQUESTS_PER_TASK = 500_000
+REQUESTS_PER_TASK = 100_000
 
 
 def _day_exits(width: int, day_seconds: int):
@@ -174,10 +174,8 @@ def metrics_for_anchors(requests: DataFrame, anchors: DataFrame, approximate: bo
     """Per-bucket metrics of the requests whose second has an anchor in ``anchors`` (ts, bucket_start)."""
     if approximate:
         return _sketched_metrics(requests, anchors)
-    # Nearly every request has its own (second, client, backend, balancer), so counting before the shuffle would
-    # only fill a task's memory with its input split, which grows with the log. Seconds are dealt first instead.
-    tasks = max(int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(requests.count() / REQUESTS_PER_TASK))
-    by_second = requests.select("ts", "client_ip", "backend", "elb", "method").repartition(tasks, "ts")
+    # Nearly every request has its own (second, client, backend, balancer).
+    by_second = dealt(requests.select("ts", "client_ip", "backend", "elb", "method"), requests.count(), "ts", REQUESTS_PER_TASK)
     per_second = by_second.groupBy("ts", "client_ip", "backend", "elb").agg(
         F.count_if(F.col("method") == "GET").alias("_gets"), F.count("*").alias("_n")
     )
