@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from frames import requests_frame
+from trafficlens.functions.parsing import is_valid_line
 from trafficlens.operators.buckets import minute_metrics
 from trafficlens.operators.requests import parse_access_log
 from trafficlens.operators.reports import client_port_churn
@@ -63,6 +64,17 @@ def test_stream_keeps_one_reject_and_request_of_a_file_landed_twice(spark, tmp_p
     assert requests.count() == 1 and [(r.line_no, r.line) for r in rejects.collect()] == [(2, "broken")]
 
 
+def test_a_streamed_batch_checks_every_line_once(spark, tmp_path, monkeypatch):
+    checks = []
+    monkeypatch.setattr(streams, "is_valid_line", lambda line: checks.append(line) or is_valid_line(line))
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    landed(spark, [line_at(5), line_at(5), "broken", line_at(7)]).coalesce(1).write.parquet(landing)
+    run(streams.ingest_stream(spark, landing, out))
+    requests, rejects = streams.read_ingested(spark, out)
+    assert len(checks) == 1
+    assert requests.count() == 2 and [(r.line_no, r.line) for r in rejects.collect()] == [(3, "broken")]
+
+
 def test_ingest_replaces_outputs_and_strict_mode_writes_nothing(spark, tmp_path):
     good, bad, out = str(tmp_path / "good"), str(tmp_path / "bad"), str(tmp_path / "out")
     landed(spark, [line_at(1), line_at(2)]).write.parquet(good)

@@ -4,8 +4,8 @@ Every job reads the landing folder with ``readStream`` (files are taken in
 landing order) and handles each micro-batch in ``foreachBatch``:
 
 1. **Ingest.** The batch's valid lines are parsed and keyed by a SHA-256 of
-   the line text. Keys already in the request store (looked up only in the
-   batch's date partitions) are skipped, so a redelivered file, a shipper
+   the line text. Keys already in the request store (looked up only among
+   requests of the batch's own seconds) are skipped, so a redelivered file, a shipper
    retry, or a replayed batch after a restart never writes a request twice.
    Invalid lines go to a rejects table keyed by (source_file, line_no).
 2. **Maintain.** A derived table is recomputed only where the batch can
@@ -32,8 +32,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trafficlens.functions.parsing import is_valid_line, parsed_columns, rejection_reason
 from trafficlens.operators import buckets as B
+from trafficlens.operators.common import broadcast_if_small, dealt
 from trafficlens.operators.geo import ip_profiles
 from trafficlens.operators.reports import ip_session_stats
+from trafficlens.operators.requests import LINES_PER_TASK
 from trafficlens.plans import session_store
 from trafficlens.sources.logs import LOG_LINES_SCHEMA, REQUEST_COLUMNS, REQUESTS_SCHEMA
 
@@ -88,50 +90,46 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORE_SCHEMA).parquet(path)
 
 
-def ingest_batch(batch: DataFrame, store_path: str, rejects_path: str) -> DataFrame:
-    """Append the batch's new requests and rejects; return the batch's valid requests (cached).
+def checked_lines(batch: DataFrame) -> DataFrame:
+    """The batch's distinct lines, each checked once: a valid one as a request with ``line_key``, others in ``rejected``."""
+    line, valid = F.col("line"), F.col("valid")
+    place = ["source_file", "line_no"]
+    checked = batch.withColumn("valid", is_valid_line(line)).select(
+        F.when(valid, F.struct(*parsed_columns(line))).alias("request"),
+        F.when(~valid, F.struct(*place, "line")).alias("rejected"),
+        F.when(valid, F.sha2(line, 256)).otherwise(F.sha2(F.concat_ws(":", *place), 256)).alias("line_key"),
+    )
+    return dealt(checked, batch.count(), "line_key", LINES_PER_TASK).distinct().select("request.*", "rejected", "line_key")
+
+
+def ingest_batch(lines: DataFrame, store_path: str, rejects_path: str) -> DataFrame:
+    """Append the new requests and rejects among a batch's ``checked_lines``; return the batch's valid requests.
 
     The returned frame holds every valid request of the batch, new or not,
     with ``request_date``; callers use it to find what the batch touched.
     """
-    spark = batch.sparkSession
-    line = F.col("line")
-    parsed = (
-        batch.where(is_valid_line(line))
-        .select("line")
-        .distinct()
-        .select(*parsed_columns(line), F.sha2(line, 256).alias("line_key"))
-        .withColumn("request_date", _date_of("ts"))
-        .cache()
-    )
+    spark = lines.sparkSession
+    parsed = lines.where("rejected IS NULL").drop("rejected").withColumn("request_date", _date_of("ts"))
     dates = [r[0] for r in parsed.select("request_date").distinct().collect()]
     if dates:
-        known = read_store(spark, store_path).where(F.col("request_date").isin(dates)).select(
-            "request_date", "line_key"
-        )
-        fresh = parsed.join(known, ["request_date", "line_key"], "left_anti")
+        # Equal lines have equal times, so only requests of the batch's own seconds can be known already.
+        seconds = broadcast_if_small(parsed.select("ts").distinct())
+        stored = read_store(spark, store_path).where(F.col("request_date").isin(dates))
+        known = stored.join(seconds, "ts", "left_semi").select("line_key")
+        fresh = parsed.join(known, "line_key", "left_anti")
         fresh.select(*STORE_SCHEMA.fieldNames()).write.mode("append").partitionBy("request_date").parquet(store_path)
 
-    bad = (
-        batch.where(~is_valid_line(line))
-        .dropDuplicates(["source_file", "line_no"])
-        .select(
-            "source_file",
-            "line_no",
-            "line",
-            rejection_reason(line).alias("reason"),
-            _file_date(F.col("source_file")).alias("file_date"),
-        )
-        .cache()
+    place = ["source_file", "line_no"]
+    bad = lines.where("rejected IS NOT NULL").select("rejected.*").dropDuplicates(place).select(
+        *place, "line", rejection_reason(F.col("line")).alias("reason"), _file_date(F.col("source_file")).alias("file_date")
     )
     bad_dates = [r[0] for r in bad.select("file_date").distinct().collect()]
     if bad_dates:
         seen = spark.read.schema(REJECTS_STORE_SCHEMA).parquet(rejects_path).where(
             F.col("file_date").isin(bad_dates)
         )
-        new_bad = bad.join(seen.select("source_file", "line_no"), ["source_file", "line_no"], "left_anti")
+        new_bad = bad.join(seen.select(*place), place, "left_anti")
         new_bad.write.mode("append").partitionBy("file_date").parquet(rejects_path)
-    bad.unpersist()
     return parsed
 
 
@@ -163,10 +161,11 @@ def start(
     source = reader.parquet(landing)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        parsed = ingest_batch(batch, store_path, rejects_path)
+        lines = checked_lines(batch).cache()
+        parsed = ingest_batch(lines, store_path, rejects_path)
         if maintain is not None:
             maintain(parsed, read_store(batch.sparkSession, store_path), epoch_id)
-        parsed.unpersist()
+        lines.unpersist()
 
     return (
         source.writeStream.foreachBatch(handle)
