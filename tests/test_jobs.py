@@ -43,6 +43,21 @@ def test_stream_clears_buckets_that_late_requests_remove(spark, tmp_path):
         assert sorted(streams.read_output(spark, out, expected.columns).collect()) == sorted(expected.collect())
 
 
+def test_clock_minutes_of_an_hour_are_one_file(spark, tmp_path):
+    """However many tasks counted them. A table of many small files costs more to write than to count."""
+    landing, out, coalesce = str(tmp_path / "landing"), str(tmp_path / "out"), "spark.sql.adaptive.coalescePartitions.enabled"
+    landed(spark, [line_at(60 * i) for i in range(90)] + ["broken"]).coalesce(1).write.parquet(landing)
+    spark.conf.set(coalesce, "false")
+    try:
+        run(streams.clock_minute_stream(spark, landing, out))
+    finally:
+        spark.conf.unset(coalesce)
+    minutes = streams.read_output(spark, out, ["minute_start", "requests", "clients"])
+    assert len(minutes.inputFiles()) == 2
+    start = int(MIDNIGHT.timestamp())
+    assert sorted(tuple(r) for r in minutes.collect()) == [(start + 60 * i, 1, 1) for i in range(90)]
+
+
 def test_sessions_stream_touches_only_sessions_that_a_batch_changes(spark, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     waves = [[line_at(10), line_at(9000)], [line_at(9100)]]

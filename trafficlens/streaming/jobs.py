@@ -91,15 +91,17 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 
 
 def checked_lines(batch: DataFrame) -> DataFrame:
-    """The batch's distinct lines, each checked once: a valid one as a request with ``line_key``, others in ``rejected``."""
+    """The batch's distinct lines, each checked once: a valid one as a request, others in ``rejected``; all with ``line_key``."""
     line, valid = F.col("line"), F.col("valid")
     place = ["source_file", "line_no"]
     checked = batch.withColumn("valid", is_valid_line(line)).select(
-        F.when(valid, F.struct(*parsed_columns(line))).alias("request"),
+        F.when(valid, line).alias("text"),
         F.when(~valid, F.struct(*place, "line")).alias("rejected"),
-        F.when(valid, F.sha2(line, 256)).otherwise(F.sha2(F.concat_ws(":", *place), 256)).alias("line_key"),
+        F.sha2(F.when(valid, line).otherwise(F.concat_ws(":", *place)), 256).alias("line_key"),
     )
-    return dealt(checked, batch.count(), "line_key", LINES_PER_TASK).distinct().select("request.*", "rejected", "line_key")
+    # Rejected lines have no text, and so no values in the columns of requests.
+    parsed = checked.select(*parsed_columns(F.col("text")), "rejected", "line_key")
+    return dealt(parsed, batch.count(), "line_key", LINES_PER_TASK).distinct()
 
 
 def ingest_batch(lines: DataFrame, store_path: str, rejects_path: str) -> DataFrame:
@@ -110,7 +112,9 @@ def ingest_batch(lines: DataFrame, store_path: str, rejects_path: str) -> DataFr
     """
     spark = lines.sparkSession
     parsed = lines.where("rejected IS NULL").drop("rejected").withColumn("request_date", _date_of("ts"))
-    dates = [r[0] for r in parsed.select("request_date").distinct().collect()]
+    file_date = F.when(F.col("rejected").isNotNull(), _file_date(F.col("rejected.source_file")))
+    found = lines.select(_date_of("ts").alias("request_date"), file_date.alias("file_date")).distinct().collect()
+    dates, bad_dates = ({r[c] for r in found if r[c] is not None} for c in ("request_date", "file_date"))
     if dates:
         # Equal lines have equal times, so only requests of the batch's own seconds can be known already.
         seconds = broadcast_if_small(parsed.select("ts").distinct())
@@ -123,7 +127,6 @@ def ingest_batch(lines: DataFrame, store_path: str, rejects_path: str) -> DataFr
     bad = lines.where("rejected IS NOT NULL").select("rejected.*").dropDuplicates(place).select(
         *place, "line", rejection_reason(F.col("line")).alias("reason"), _file_date(F.col("source_file")).alias("file_date")
     )
-    bad_dates = [r[0] for r in bad.select("file_date").distinct().collect()]
     if bad_dates:
         seen = spark.read.schema(REJECTS_STORE_SCHEMA).parquet(rejects_path).where(
             F.col("file_date").isin(bad_dates)
@@ -134,7 +137,9 @@ def ingest_batch(lines: DataFrame, store_path: str, rejects_path: str) -> DataFr
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+    """Write ``df``, a table of derived rows, over the partitions that it has rows of: one file for each."""
+    whole = df.repartition(partition)
+    whole.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
 
 
 def start(
