@@ -78,6 +78,20 @@ def test_approximate_metrics_are_exact_when_small(spark):
     assert exact == approx
 
 
+def test_metrics_of_stored_requests_shuffle_them_once(spark, tmp_path):
+    rng = random.Random(3)
+    rows = [(f"c{rng.randrange(9)}", "1", f"b{rng.randrange(4)}", rng.randrange(4000), "/", rng.choice(["GET", "PUT"]), f"lb{rng.randrange(3)}") for _ in range(600)]
+    df = requests_frame(spark, rows)
+    df.write.parquet(str(tmp_path / "requests"))
+    stored = spark.read.schema(df.schema).parquet(str(tmp_path / "requests"))
+    anchors = buckets.second_anchors(stored).persist()
+    metrics = buckets.metrics_of_stored(stored, anchors)
+    assert metrics.columns == minute_metrics(df).columns
+    assert sorted(metrics.collect()) == sorted(minute_metrics(df).collect())
+    plan = metrics._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression [bucket_start#") == 1 and "RepartitionByExpression [ts#" not in plan
+
+
 def test_tasks_that_count_requests_grow_with_the_log(spark, monkeypatch):
     rows = [(i * 20, "a", f"10.0.0.{i % 7}", "b", "GET") for i in range(90)]
     df = spark.createDataFrame(rows, "ts long, elb string, client_ip string, backend string, method string")

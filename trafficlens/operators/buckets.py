@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trafficlens.operators.common import dealt
+from trafficlens.operators.common import broadcast_if_small, dealt
 
 BUCKET_SECONDS = 60
 DAY = 86400
@@ -190,6 +190,25 @@ def metrics_for_anchors(requests: DataFrame, anchors: DataFrame, approximate: bo
     )
 
 
+def metrics_of_stored(requests: DataFrame, anchors: DataFrame) -> DataFrame:
+    """What ``metrics_for_anchors`` returns, for requests in a table that can be read twice and stored ``anchors``.
+
+    Requests are shuffled once, by bucket and client. Counts per client then add up to those of
+    the bucket. Backends and balancers are few, so they are counted apart, before any shuffle.
+    """
+    rows = requests.select("ts", "client_ip", "backend", "elb", "method").join(broadcast_if_small(anchors), "ts")
+    client = ["bucket_start", "client_ip"]
+    visits = dealt(rows.select(*client, "backend", "method"), requests.count(), client, REQUESTS_PER_TASK).groupBy(*client, "backend").agg(
+        F.count_if(F.col("method") == "GET").alias("gets"), F.count("*").alias("n")
+    )
+    clients = visits.groupBy(*client).agg(F.count(F.when(F.col("client_ip").isNotNull(), F.col("backend"))).alias("backends"), F.sum("gets").alias("gets"), F.sum("n").alias("n"))
+    people = clients.groupBy("bucket_start").agg(
+        F.count("client_ip").alias("users"), F.sum("backends").alias("active_sessions"), (F.sum("n") - F.sum("gets")).alias("posts"), F.sum("gets").alias("gets")
+    )
+    places = rows.groupBy("bucket_start").agg(F.count_distinct("backend").alias("backends"), F.count_distinct("elb").alias("elbs"))
+    return people.join(places, "bucket_start").select("bucket_start", "users", "backends", "active_sessions", "elbs", "posts", "gets")
+
+
 def _sketched_metrics(requests: DataFrame, anchors: DataFrame) -> DataFrame:
     counted = {"users": "client_ip", "backends": "backend", "active_sessions": F.concat_ws("\u0000", "client_ip", "backend"), "elbs": "elb"}
     per_second = requests.groupBy("ts").agg(

@@ -257,7 +257,8 @@ def anchored_metrics_maintainer(state_path: str, out_path: str) -> Callable[[Dat
         def seconds_of(days: list[int]) -> DataFrame:
             return B.distinct_seconds(store.where(F.col("request_date").isin([_date(d) for d in days])))
 
-        _overwrite_partitions(B.day_exits(seconds_of(data_days)), exits_path, "day")
+        seconds = seconds_of(data_days).persist()
+        _overwrite_partitions(B.day_exits(seconds), exits_path, "day")
         exits = spark.read.schema("exits array<int>, day long").parquet(exits_path)
         entries = {r["day"]: r["entry"] for r in B.chain_days(exits).collect()}
         earlier = _read_if_present(spark.read.schema("day long, entry int"), entries_path)
@@ -266,17 +267,20 @@ def anchored_metrics_maintainer(state_path: str, out_path: str) -> Callable[[Dat
         affected = sorted(moved | set(data_days) | {r["d0"] for r in touched_rows if r["d0"] in entries})
         needed = sorted({d for d in affected} | {d + 1 for d in affected if d + 1 in entries})
         entry_rows = spark.createDataFrame([(d, entries[d]) for d in needed if d in entries], "day long, entry int")
-        anchors = B.assign_days(seconds_of(needed), entry_rows)
-        rows = store.where(F.col("request_date").isin([_date(d) for d in needed])).select(*REQUEST_COLUMNS)
-        metrics = B.metrics_for_anchors(rows, anchors).withColumn("day", F.floor(F.col("bucket_start") / B.DAY))
+        others = sorted(set(needed) - set(data_days))
+        anchors = B.assign_days(seconds.unionByName(seconds_of(others)) if others else seconds, entry_rows).persist()
+        rows = store.where(F.col("request_date").isin([_date(d) for d in needed]))
+        metrics = B.metrics_of_stored(rows, anchors).withColumn("day", F.floor(F.col("bucket_start") / B.DAY))
         # A day can lose its last bucket to the day before. One row without values per day makes
         # sure that every affected day's partition is written over; readers skip these rows.
         marks = spark.createDataFrame([(d,) for d in affected], "day long")
         rebuilt = metrics.where(F.col("day").isin(affected)).unionByName(marks, allowMissingColumns=True)
         _overwrite_partitions(rebuilt, out_path, "day")
-        spark.createDataFrame(sorted(entries.items()), "day long, entry int").write.mode("overwrite").parquet(
+        spark.createDataFrame(sorted(entries.items()), "day long, entry int").coalesce(1).write.mode("overwrite").parquet(
             entries_path
         )
+        anchors.unpersist()
+        seconds.unpersist()
 
     return maintain
 
